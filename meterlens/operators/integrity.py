@@ -26,13 +26,12 @@ from meterlens.functions.columns import (
 )
 from meterlens.tables import REQUIRED_COLUMNS, USAGE_ITEMS
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def ntz_micros(ts: str | Column) -> Column:
     """Microseconds since 1970 of a TIMESTAMP_NTZ, independent of the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", EPOCH, c)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, c)
 
 
 def lower_id(c: str) -> Column:

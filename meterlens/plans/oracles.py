@@ -79,11 +79,15 @@ FRAGMENTS["persistence"] = """states AS (
 
 
 def expand(text: str) -> str:
-    """Splice shared fragments into a statement until none is left."""
+    """Splice shared fragments, and other statements named ``@query:<job>@``, into a statement."""
     for _ in range(10):
         before = text
         for name, fragment in FRAGMENTS.items():
             text = text.replace(f"@{name}@", fragment)
+        for path in SQL_DIR.glob("*.sql"):
+            marker = f"@query:{path.stem}@"
+            if marker in text:
+                text = text.replace(marker, "\n" + path.read_text() + "\n")
         if text == before:
             break
     return text
