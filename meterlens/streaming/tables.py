@@ -1,0 +1,90 @@
+"""Stored tables that streaming jobs update in place, partition by partition.
+
+A keyed table is stored as Parquet partitioned by a bucket column. Updating
+a set of keys rewrites only the buckets those keys fall in (dynamic partition
+overwrite). Each rewritten bucket also gets one marker row, so a bucket whose
+rows were all removed is still overwritten (with nothing but its marker);
+readers drop the markers. Updates read the affected buckets, stage the new
+content, then overwrite, because a table cannot be overwritten while it is
+being read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MARKER = "_marker"
+BUCKET = "_bucket"
+
+
+def bucket_of(columns: Sequence[str | Column], buckets: int) -> Column:
+    """Bucket number 0..buckets-1 from a hash of the key columns."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows (markers dropped), in ``schema``'s columns."""
+    if not _path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(stored).parquet(path).where(~F.col(MARKER)).select(*schema.fieldNames())
+
+
+def write_buckets(rows: DataFrame, buckets: DataFrame, path: str, key_bucket: Column) -> None:
+    """Overwrite the given buckets of the table with ``rows`` (which must all fall in them)."""
+    data = rows.withColumn(MARKER, F.lit(False)).withColumn(BUCKET, key_bucket)
+    markers = buckets.select(F.col(BUCKET), F.lit(True).alias(MARKER))
+    data.unionByName(markers, allowMissingColumns=True).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(BUCKET).parquet(path)
+
+
+def replace_keys(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    buckets: int,
+    removed_keys: DataFrame,
+    new_rows: DataFrame,
+    staging: str,
+) -> None:
+    """Remove rows whose key is in ``removed_keys``, add ``new_rows``, rewriting touched buckets only.
+
+    Keys compare null-safely. New rows' keys must be among the removed keys
+    (a replacement) or be new keys.
+    """
+    key_bucket = bucket_of(list(keys), buckets)
+    removed = removed_keys.select(*keys).distinct()
+    removed.write.mode("overwrite").parquet(f"{staging}/keys")
+    removed = spark.read.parquet(f"{staging}/keys")
+    new_rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{staging}/rows")
+    added = spark.read.schema(schema).parquet(f"{staging}/rows")
+    touched = (
+        removed.select(key_bucket.alias(BUCKET)).unionByName(added.select(key_bucket.alias(BUCKET))).distinct()
+    )
+    current = read_keyed(spark, path, schema).withColumn(BUCKET, key_bucket).join(touched, BUCKET, "left_semi")
+    condition = None
+    for k in keys:
+        c = current[k].eqNullSafe(removed[k])
+        condition = c if condition is None else condition & c
+    kept = current.join(removed, condition, "left_anti").select(*schema.fieldNames())
+    kept.unionByName(added).write.mode("overwrite").parquet(f"{staging}/merged")
+    touched.write.mode("overwrite").parquet(f"{staging}/buckets")
+    write_buckets(
+        spark.read.schema(schema).parquet(f"{staging}/merged"),
+        spark.read.parquet(f"{staging}/buckets"),
+        path,
+        key_bucket,
+    )
