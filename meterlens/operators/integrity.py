@@ -23,6 +23,7 @@ from meterlens.functions.columns import (
     is_uuid,
     month_index,
     normalise_spaces,
+    parse_amount,
 )
 from meterlens.tables import REQUIRED_COLUMNS, USAGE_ITEMS
 
@@ -257,3 +258,48 @@ def apply_defaults(df: DataFrame, schema, id_column: str = "id") -> DataFrame:
         else:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*columns)
+
+
+# Bytes per gigabyte and megabytes per gigabyte of the optional amounts
+# (binary units: 1 GB of usage text is 2^30 bytes and 1024 MB).
+BYTES_PER_GIGABYTE = 1073741824
+MEGABYTES_PER_GIGABYTE = 1024
+
+
+def used_amount_mismatches(usage: DataFrame) -> DataFrame:
+    """Items whose optional byte or megabyte amount disagrees with their usage text.
+
+    For every item with pd_used_in_bytes or pd_used present: the expected
+    bytes are amount x 2^30 and the expected megabytes amount x 1024, from the
+    exact decimal amount; a stored value agrees when it is the expected value
+    rounded to a whole number. Items whose usage text is not a number cannot
+    be checked and are reported as 'unreadable_amount'.
+    """
+    amount = parse_amount("rd_used")
+    items = usage.where(F.col("pd_used_in_bytes").isNotNull() | F.col("pd_used").isNotNull()).select(
+        "general_id",
+        F.col("rd_wireless_number").alias("line_number"),
+        F.col("rd_bill_cycle_date").alias("cycle"),
+        "rd_item_description",
+        "rd_used",
+        amount.alias("amount"),
+        "pd_used_in_bytes",
+        "pd_used",
+    )
+    expected_bytes = (F.col("amount") * F.lit(BYTES_PER_GIGABYTE)).cast("decimal(38,9)")
+    expected_mb = (F.col("amount") * F.lit(MEGABYTES_PER_GIGABYTE)).cast("decimal(38,9)")
+    bytes_off = F.col("pd_used_in_bytes").isNotNull() & (F.abs(F.col("pd_used_in_bytes") - expected_bytes) > 0.5)
+    mb_off = F.col("pd_used").isNotNull() & (F.abs(F.col("pd_used") - expected_mb) > 0.5)
+    problem = (
+        F.when(F.col("amount").isNull(), "unreadable_amount")
+        .when(bytes_off & mb_off, "bytes_and_megabytes_mismatch")
+        .when(bytes_off, "bytes_mismatch")
+        .when(mb_off, "megabytes_mismatch")
+    )
+    checked = items.select(
+        "*",
+        F.round(expected_bytes).cast("decimal(38,0)").alias("expected_bytes"),
+        F.round(expected_mb).cast("bigint").alias("expected_megabytes"),
+        problem.alias("problem"),
+    )
+    return checked.where(F.col("problem").isNotNull()).drop("amount")
