@@ -51,16 +51,14 @@ def parse_amount(text: str | Column) -> Column:
     NaN, Infinity, grouped thousands ('1,024.5'), units ('12.5GB') and empty
     text all give null, so they drop out of sums instead of failing the job.
     """
-    c = _col(text)
-    digits = F.regexp_extract(c, r"^\s*(" + PLAIN_DECIMAL + r")\s*$", 1)
-    return F.when(digits != "", digits).try_cast(AMOUNT_TYPE)
+    digits = F.regexp_extract(_col(text), r"^\s*(" + PLAIN_DECIMAL + r")\s*$", 1)
+    return digits.try_cast(AMOUNT_TYPE)
 
 
 def allowance_gigabytes(text: str | Column) -> Column:
     """The N of an allowance text '<N> GB' as a double; null for anything else."""
-    c = _col(text)
-    digits = F.regexp_extract(c, r"^\s*(" + UNSIGNED_DECIMAL + r") GB\s*$", 1)
-    return F.when(digits != "", digits).try_cast(AMOUNT_TYPE).cast("double")
+    digits = F.regexp_extract(_col(text), r"^\s*(" + UNSIGNED_DECIMAL + r") GB\s*$", 1)
+    return digits.try_cast(AMOUNT_TYPE).cast("double")
 
 
 def month_label(cycle: str | Column) -> Column:
@@ -90,11 +88,9 @@ def strict_timestamp(text: str | Column) -> Column:
     The result does not depend on the session time zone.
     """
     c = _col(text)
-    parts = [F.regexp_extract(c, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
-    return F.when(
-        c.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(*parts),
-    )
+    fields = F.split(c, "[- :]")
+    parts = [F.get(fields, i).cast("int") for i in range(6)]
+    return F.when(c.rlike(TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 
 def is_uuid(text: str | Column) -> Column:

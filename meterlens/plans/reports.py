@@ -8,8 +8,9 @@ Both are pipe-delimited text with a header line that ends in a space:
 
 A null line number prints as ``null``. Fields are joined with ``" | "`` and
 never quoted. Reports are written as a folder of text part files, replacing
-earlier output; the header row sorts first, so it opens the first part file,
-and an empty result still writes the header.
+earlier output. The header is its own first partition, so it is the first
+part file and no sort or shuffle of the report lines is needed; an empty
+result still writes the header.
 """
 
 from __future__ import annotations
@@ -54,12 +55,12 @@ def detail_lines(result: DataFrame) -> DataFrame:
 def write_report(lines: DataFrame, header: str, path: str, single_file: bool = False) -> None:
     """Write header and lines as text part files under ``path``, replacing earlier output."""
     spark = lines.sparkSession
-    head = spark.createDataFrame([(0, header)], "k int, text string")
-    body = lines.select(F.lit(1).alias("k"), "text")
-    report = head.unionByName(body).orderBy("k", "text")
+    head = spark.createDataFrame([(header,)], "text string").coalesce(1)
     if single_file:
-        report = report.coalesce(1)
-    report.select("text").write.mode("overwrite").text(path)
+        report = head.unionByName(lines.select("text").orderBy("text")).coalesce(1)
+    else:
+        report = head.unionByName(lines.select("text"))
+    report.write.mode("overwrite").text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
