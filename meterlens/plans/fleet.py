@@ -50,6 +50,19 @@ def drop_persistence_by_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return persistence_totals(joined, keys=["model"]).select("model", "lines", "dropped", "underneath", "rate")
 
 
+def drop_persistence_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop persistence totals per main account of the line (the account billing most of its plan items)."""
+    usage = _usage(spark, tables_dir)
+    result = drop_persistence(cycle_usage(usage), series=False)
+    accounts = lines.line_main_accounts(usage, PLAN_ITEM)
+    joined = result.join(accounts, result["line_number"].eqNullSafe(accounts["line_number"]), "left").select(
+        result["line_number"], "account_number", "dropped", "underneath", "percentage"
+    )
+    return persistence_totals(joined, keys=["account_number"]).select(
+        "account_number", "lines", "dropped", "underneath", "rate"
+    )
+
+
 def line_cycle_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line and cycle plan usage with the bills' account ids and the line's model.
 
