@@ -80,3 +80,25 @@ def test_text_files_read_as_numbered_lines(spark, scratch):
         ("copy/attributes/a.csv", 2, "\r"),
         ("copy/attributes/a.csv", 3, "0002,2021-01-02 00:00:00,\"Y, Z\"\r"),
     ]
+
+
+def test_csv_table_round_trip(spark, sf0001, scratch):
+    from meterlens.sources.tables import read_csv_table
+
+    usage = read_table(spark, sf0001, "usage_items").where(F.col("rd_used") != "")
+    writer = usage.write.option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    )
+    writer.option("header", True).csv(f"{scratch}/with_header")
+    writer.option("header", False).csv(f"{scratch}/no_header")
+    with_header = read_csv_table(spark, f"{scratch}/with_header", "usage_items")
+    no_header = read_csv_table(spark, f"{scratch}/no_header", "usage_items", header=False)
+
+    def blank_to_null(df):
+        return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+    want = rows(blank_to_null(usage).collect())
+    assert rows(with_header.collect()) == want
+    assert rows(no_header.collect()) == want
+    inferred = read_csv_table(spark, f"{scratch}/with_header", "usage_items", infer_schema=True)
+    assert dict(inferred.dtypes)["rd_wireless_number"] != "string"
