@@ -41,6 +41,25 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(stored).parquet(path).where(~F.col(MARKER)).select(*schema.fieldNames())
 
 
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: DataFrame) -> DataFrame:
+    """Stored rows of the given buckets only (markers dropped).
+
+    The bucket numbers are collected to the driver (at most the table's
+    fixed bucket count) and used as a partition filter, so only those
+    buckets' files are listed and read.
+    """
+    if not _path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    wanted = sorted({r[0] for r in buckets.select(BUCKET).distinct().collect()})
+    stored = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
+    return (
+        spark.read.schema(stored)
+        .parquet(path)
+        .where(F.col(BUCKET).isin(wanted) & ~F.col(MARKER))
+        .select(*schema.fieldNames())
+    )
+
+
 def write_buckets(rows: DataFrame, buckets: DataFrame, path: str, key_bucket: Column) -> None:
     """Overwrite the given buckets of the table with ``rows`` (which must all fall in them)."""
     data = rows.withColumn(MARKER, F.lit(False)).withColumn(BUCKET, key_bucket)
@@ -59,13 +78,16 @@ def replace_keys(
     removed_keys: DataFrame,
     new_rows: DataFrame,
     staging: str,
+    bucket_columns: Sequence[str] | None = None,
 ) -> None:
     """Remove rows whose key is in ``removed_keys``, add ``new_rows``, rewriting touched buckets only.
 
     Keys compare null-safely. New rows' keys must be among the removed keys
-    (a replacement) or be new keys.
+    (a replacement) or be new keys. Rows are bucketed by ``bucket_columns``
+    (a prefix of the key, all of it by default), so a table bucketed by line
+    keeps all of a line's rows in one bucket.
     """
-    key_bucket = bucket_of(list(keys), buckets)
+    key_bucket = bucket_of(list(bucket_columns or keys), buckets)
     removed = removed_keys.select(*keys).distinct()
     removed.write.mode("overwrite").parquet(f"{staging}/keys")
     removed = spark.read.parquet(f"{staging}/keys")
@@ -74,17 +96,13 @@ def replace_keys(
     touched = (
         removed.select(key_bucket.alias(BUCKET)).unionByName(added.select(key_bucket.alias(BUCKET))).distinct()
     )
-    current = read_keyed(spark, path, schema).withColumn(BUCKET, key_bucket).join(touched, BUCKET, "left_semi")
+    touched.write.mode("overwrite").parquet(f"{staging}/buckets")
+    touched = spark.read.parquet(f"{staging}/buckets")
+    current = read_buckets(spark, path, schema, touched)
     condition = None
     for k in keys:
         c = current[k].eqNullSafe(removed[k])
         condition = c if condition is None else condition & c
     kept = current.join(removed, condition, "left_anti").select(*schema.fieldNames())
     kept.unionByName(added).write.mode("overwrite").parquet(f"{staging}/merged")
-    touched.write.mode("overwrite").parquet(f"{staging}/buckets")
-    write_buckets(
-        spark.read.schema(schema).parquet(f"{staging}/merged"),
-        spark.read.parquet(f"{staging}/buckets"),
-        path,
-        key_bucket,
-    )
+    write_buckets(spark.read.schema(schema).parquet(f"{staging}/merged"), touched, path, key_bucket)
