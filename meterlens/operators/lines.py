@@ -92,10 +92,13 @@ def account_components(usage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
     Min-label propagation over the bipartite account-line graph: every
     account starts labelled with itself; each round a line takes the least
-    label of its accounts and each account the least label of its lines.
-    Rounds stop when no label changes (after at most the graph's diameter
-    rounds). Each round is a pair of grouped aggregates and joins over the
-    distinct edges only; labels are checkpointed so the plan does not grow.
+    label of its accounts and each account the least label of its lines,
+    then every account jumps to its label's label (labels are accounts of
+    the same group, never greater), which halves label chains. Rounds stop
+    when no label changes. Each round is grouped aggregates and joins over
+    the distinct (line, account) edges only, never pairs of accounts, so a
+    line shared by very many accounts costs one row per account; labels are
+    checkpointed so the plan does not grow with the rounds.
     """
     edges = line_accounts(usage).persist()
     accounts = usage.where(F.col("rd_account_number").isNotNull()).select(
@@ -109,12 +112,18 @@ def account_components(usage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         offered = edges.join(line_labels, "line_number").groupBy("account_number").agg(
             F.min("line_label").alias("offered")
         )
-        updated = labels.join(offered, "account_number", "left").select(
+        stepped = labels.join(offered, "account_number", "left").select(
             "account_number",
+            F.col("label").alias("before"),
             F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("changed"),
         )
-        updated = updated.checkpoint()
+        pointers = stepped.select(F.col("account_number").alias("label"), F.col("label").alias("jump"))
+        updated = stepped.join(pointers, "label", "left").select(
+            "account_number",
+            F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"),
+            "before",
+        )
+        updated = updated.withColumn("changed", F.col("label") < F.col("before")).checkpoint()
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("account_number", "label")
         if not changed:

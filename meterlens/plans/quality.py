@@ -8,6 +8,8 @@ near-miss descriptions, odd cycle texts, repeated rows).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,12 +144,18 @@ def integrity_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "description_variants": (description_variants(spark, tables_dir), F.col("items")),
         "cycle_text_anomalies": (cycle_text_anomalies(spark, tables_dir), F.col("items")),
     }
+
+    def store(check: str) -> None:
+        listings[check][0].write.mode("overwrite").parquet(f"{folder}/violations/{check}")
+
+    # The checks are independent jobs; submitting them together lets the
+    # scheduler fill the cluster with tasks of several small jobs at once.
+    with ThreadPoolExecutor(max_workers=len(CHECKS)) as pool:
+        list(pool.map(store, CHECKS))
     counts = None
     for check in CHECKS:
-        df, weight = listings[check]
-        path = f"{folder}/violations/{check}"
-        df.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+        weight = listings[check][1]
+        stored = spark.read.parquet(f"{folder}/violations/{check}")
         amount = F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0))
         row = stored.agg(amount.cast("bigint").alias("violations")).select(
             F.lit(check).alias("check"), "violations"

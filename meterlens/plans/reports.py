@@ -15,6 +15,8 @@ result still writes the header.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,11 @@ def write_reports(result: DataFrame, folder: str, save: bool = True, single_file
     if not save:
         return {}
     paths = {"summary": f"{folder}/summary", "detail": f"{folder}/detail"}
-    write_report(summary_lines(result), SUMMARY_HEADER, paths["summary"], single_file)
-    write_report(detail_lines(result), DETAIL_HEADER, paths["detail"], single_file)
+    jobs = [
+        (summary_lines(result), SUMMARY_HEADER, paths["summary"]),
+        (detail_lines(result), DETAIL_HEADER, paths["detail"]),
+    ]
+    # the two reports are independent jobs over the same stored result
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda job: write_report(*job, single_file=single_file), jobs))
     return paths

@@ -102,3 +102,18 @@ def test_csv_table_round_trip(spark, sf0001, scratch):
     assert rows(no_header.collect()) == want
     inferred = read_csv_table(spark, f"{scratch}/with_header", "usage_items", infer_schema=True)
     assert dict(inferred.dtypes)["rd_wireless_number"] != "string"
+
+
+def test_components_of_a_long_chain(spark):
+    from meterlens.operators.lines import account_components
+
+    # made-up bill items for the test: account i shares line i with account i+1, a chain of 40 accounts
+    rows_in = []
+    for i in range(40):
+        rows_in.append((f"A{i:03d}", f"L{i:03d}"))
+        rows_in.append((f"A{i + 1:03d}", f"L{i:03d}"))
+    rows_in.append(("B000", "M000"))
+    usage = spark.createDataFrame(rows_in, "rd_account_number string, rd_wireless_number string")
+    got = {r.account_number: (r.component, r.component_size) for r in account_components(usage).collect()}
+    assert got["B000"] == ("B000", 1)
+    assert {got[f"A{i:03d}"] for i in range(41)} == {("A000", 41)}
