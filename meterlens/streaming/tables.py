@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 MARKER = "_marker"
 BUCKET = "_bucket"
@@ -27,18 +28,24 @@ def bucket_of(columns: Sequence[str | Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    stored = T.StructType(
+        list(schema.fields) + [T.StructField(MARKER, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())]
+    )
+    try:
+        return spark.read.schema(stored).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored rows (markers dropped), in ``schema``'s columns."""
-    if not _path_exists(spark, path):
+    """The stored rows (markers dropped), in ``schema``'s columns; none before the first write."""
+    stored = _stored(spark, path, schema)
+    if stored is None:
         return spark.createDataFrame([], schema)
-    stored = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(stored).parquet(path).where(~F.col(MARKER)).select(*schema.fieldNames())
+    return stored.where(~F.col(MARKER)).select(*schema.fieldNames())
 
 
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: DataFrame) -> DataFrame:
@@ -48,16 +55,11 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets:
     fixed bucket count) and used as a partition filter, so only those
     buckets' files are listed and read.
     """
-    if not _path_exists(spark, path):
+    stored = _stored(spark, path, schema)
+    if stored is None:
         return spark.createDataFrame([], schema)
     wanted = sorted({r[0] for r in buckets.select(BUCKET).distinct().collect()})
-    stored = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
-    return (
-        spark.read.schema(stored)
-        .parquet(path)
-        .where(F.col(BUCKET).isin(wanted) & ~F.col(MARKER))
-        .select(*schema.fieldNames())
-    )
+    return stored.where(F.col(BUCKET).isin(wanted) & ~F.col(MARKER)).select(*schema.fieldNames())
 
 
 def write_buckets(rows: DataFrame, buckets: DataFrame, path: str, key_bucket: Column) -> None:
