@@ -39,7 +39,7 @@ def plan_items(usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:
     )
 
 
-def exact_sum(amount: str) -> F.Column:
+def exact_sum(amount: str | F.Column) -> F.Column:
     """Exact decimal sum as a double; null when every amount is null."""
     return F.try_sum(amount).cast("double")
 

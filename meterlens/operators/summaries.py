@@ -76,9 +76,12 @@ def monthly_usage_pivot(usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:
         month_index("rd_bill_cycle_date").alias("month_index"),
         parse_amount("rd_used").alias("amount"),
     )
-    months = list(range(1, 13))
-    pivoted = plan.groupBy("line_number").pivot("month_index", months).agg(exact_sum("amount"))
-    return pivoted.select("line_number", *[F.col(str(m)).alias(f"m{m:02d}") for m in months])
+    # Twelve conditional sums in one aggregate: a single partial/final
+    # aggregation keyed by line, where a pivot would group by (line, month)
+    # first and shuffle twice.
+    return plan.groupBy("line_number").agg(
+        *[exact_sum(F.when(F.col("month_index") == m, F.col("amount"))).alias(f"m{m:02d}") for m in range(1, 13)]
+    )
 
 
 def usage_by_item_category(usage: DataFrame) -> DataFrame:
