@@ -179,26 +179,29 @@ def _winning_updates(updates: DataFrame) -> DataFrame:
     return best.select("wireless_number", "updated_at", "u.is_delete", "u.model", "u.created_at")
 
 
-def merge_line_register(register: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply a change feed to the line register.
+def register_state(register: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply a change feed to the line register, keeping deleted numbers as tombstones.
 
     ``register`` holds wireless_number, created_at, model and optionally
-    updated_at (the time of the update a row came from). For each number the
-    update with the greatest updated_at decides, whatever the arrival order:
-    an upsert sets created_at and model (inserting new numbers), a delete
-    removes the number. Numbers without updates keep their register row (the
-    latest created_at, ties to the greatest model). A merged register carries
-    updated_at, so merging the same feed again changes nothing. One grouped
-    aggregate over the union of register and feed does the whole merge.
+    updated_at (the time of the update a row came from) and deleted (a
+    tombstone left by a delete). For each number the update with the greatest
+    updated_at decides, whatever the arrival order: an upsert sets created_at
+    and model (inserting new numbers), a delete leaves a tombstone. Numbers
+    without updates keep their register row (the latest created_at, ties to
+    the greatest model). Because the result carries updated_at and
+    tombstones, merging it with the same feed, or with a feed split into any
+    batches, gives the same state. One grouped aggregate over the union of
+    register and feed does the whole merge.
     """
     if "updated_at" not in register.columns:
         register = register.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
+    deleted = F.coalesce(F.col("deleted"), F.lit(False)) if "deleted" in register.columns else F.lit(False)
     from_register = register.select(
         "wireless_number",
         F.struct(
             F.col("updated_at").isNotNull().alias("has_update"),
             F.col("updated_at").alias("updated_at"),
-            F.lit(False).alias("is_delete"),
+            deleted.alias("is_delete"),
             F.when(F.col("updated_at").isNotNull(), F.col("model")).alias("u_model"),
             F.when(F.col("updated_at").isNotNull(), F.col("created_at")).alias("u_created"),
             F.when(F.col("updated_at").isNull(), F.col("created_at")).alias("b_created"),
@@ -218,16 +221,26 @@ def merge_line_register(register: DataFrame, updates: DataFrame) -> DataFrame:
         ).alias("e"),
     )
     latest = from_register.unionByName(from_feed).groupBy("wireless_number").agg(F.max("e").alias("e"))
-    kept = latest.where(~F.col("e.is_delete"))
     upd = F.col("e.has_update")
-    return kept.select(
+    gone = F.col("e.is_delete")
+    return latest.select(
         "wireless_number",
-        F.when(upd, F.col("e.u_created")).otherwise(F.col("e.b_created")).alias("created_at"),
-        F.when(upd, F.col("e.u_model")).otherwise(F.col("e.b_model")).alias("model"),
+        F.when(gone, None).when(upd, F.col("e.u_created")).otherwise(F.col("e.b_created")).alias("created_at"),
+        F.when(gone, None).when(upd, F.col("e.u_model")).otherwise(F.col("e.b_model")).alias("model"),
         F.when(upd, F.col("e.updated_at")).alias("updated_at"),
+        gone.alias("deleted"),
     )
 
 
+def merge_line_register(register: DataFrame, updates: DataFrame) -> DataFrame:
+    """The line register after a change feed: inserted and replaced rows, deleted numbers removed.
+
+    See ``register_state``; rerunning the same feed on the result changes
+    nothing.
+    """
+    return register_state(register, updates).where(~F.col("deleted")).drop("deleted")
+
+
 def line_model_history(attributes: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each line's attributes, from the register row and the feed's updates.
 

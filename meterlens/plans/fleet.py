@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.operators import lines, summaries
-from meterlens.operators.cycles import PLAN_ITEM, cycle_usage
+from meterlens.functions.columns import parse_amount
+from meterlens.operators.cycles import PLAN_ITEM, cycle_usage, exact_sum
 from meterlens.operators.drops import drop_persistence, persistence_totals
 from meterlens.sources.tables import read_table
 from meterlens.workspace import run_folder, shared_folder
@@ -66,46 +67,42 @@ def drop_persistence_by_account(spark: SparkSession, tables_dir: str) -> DataFra
 def line_cycle_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line and cycle plan usage with the bills' account ids and the line's model.
 
-    Plan items are reduced to distinct (line, cycle, bill id) before meeting
-    the imports, so the join sees each bill once per cycle, however many
-    items it holds.
+    One scan of the items: they are summed per (line, cycle, bill id) first,
+    so each bill meets the imports once per cycle however many items it
+    holds; imports are reduced to one row per id (its set of accounts), so
+    the join never repeats a partial sum; a second aggregate per
+    (line, cycle) adds the partial sums up exactly and merges the accounts.
     """
     usage = _usage(spark, tables_dir)
-    cycles = cycle_usage(usage).select("line_number", "cycle", "gigabytes")
-    bills = (
-        usage.where((F.col("rd_item_description") == PLAN_ITEM) & F.col("general_id").isNotNull())
+    per_bill = (
+        usage.where(F.col("rd_item_description") == PLAN_ITEM)
         .select(
             F.col("rd_wireless_number").alias("line_number"),
             F.col("rd_bill_cycle_date").alias("cycle"),
             F.lower("general_id").alias("id"),
+            parse_amount("rd_used").alias("amount"),
         )
-        .distinct()
+        .groupBy("line_number", "cycle", "id")
+        .agg(F.try_sum("amount").alias("amount"))
     )
     owners = (
         read_table(spark, tables_dir, "bill_imports")
         .where(F.col("id").isNotNull() & F.col("account_id").isNotNull())
-        .select(F.lower("id").alias("id"), F.lower("account_id").alias("account_id"))
-        .distinct()
+        .groupBy(F.lower("id").alias("id"))
+        .agg(F.collect_set(F.lower("account_id")).alias("accounts"))
     )
-    accounts = (
-        bills.join(owners, "id")
+    no_accounts = F.array().cast("array<string>")
+    per_cycle = (
+        per_bill.join(owners, "id", "left")
         .groupBy("line_number", "cycle")
-        .agg(F.sort_array(F.collect_set("account_id")).alias("account_ids"))
+        .agg(
+            exact_sum("amount").alias("gigabytes"),
+            F.collect_list(F.coalesce("accounts", no_accounts)).alias("accounts"),
+        )
+        .withColumn("account_ids", F.array_sort(F.array_distinct(F.flatten("accounts"))))
     )
     models = lines.line_models(read_table(spark, tables_dir, "line_attributes"))
-    a = accounts.alias("a")
-    c = cycles.alias("c")
-    with_accounts = c.join(
-        a,
-        (F.col("c.line_number").eqNullSafe(F.col("a.line_number"))) & (F.col("c.cycle") == F.col("a.cycle")),
-        "left",
-    ).select(
-        F.col("c.line_number").alias("line_number"),
-        F.col("c.cycle").alias("cycle"),
-        F.col("c.gigabytes").alias("gigabytes"),
-        F.coalesce(F.col("a.account_ids"), F.array().cast("array<string>")).alias("account_ids"),
-    )
-    return with_accounts.join(models, "line_number", "left").select(
+    return per_cycle.join(models, "line_number", "left").select(
         "line_number", "cycle", "gigabytes", "account_ids", "model"
     )
 

@@ -117,3 +117,15 @@ def test_components_of_a_long_chain(spark):
     got = {r.account_number: (r.component, r.component_size) for r in account_components(usage).collect()}
     assert got["B000"] == ("B000", 1)
     assert {got[f"A{i:03d}"] for i in range(41)} == {("A000", 41)}
+
+
+def test_register_merge_does_not_depend_on_batching(spark, sf001):
+    base = read_table(spark, sf001, "line_attributes")
+    feed = read_table(spark, sf001, "line_attribute_updates")
+    whole = lines.merge_line_register(base, feed)
+    state = lines.register_state(base, feed.limit(0))
+    for part in (2, 0, 1):
+        batch = feed.where(F.pmod(F.xxhash64("wireless_number", "updated_at", "op"), F.lit(3)) == part)
+        state = lines.register_state(state, batch)
+    live = state.where(~F.col("deleted")).drop("deleted")
+    assert rows(live.collect()) == rows(whole.collect())
