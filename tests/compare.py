@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -51,7 +52,8 @@ def rows(values) -> list:
 def duck(tables_dir: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(tables_dir, t)}')")
+        if os.path.exists(table_path(tables_dir, t)):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(tables_dir, t)}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 

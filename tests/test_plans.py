@@ -86,3 +86,40 @@ def test_orders_agree_within_one_year(spark, items):
     by_month = sorted(tuple(r) for r in drops.drop_persistence(c).collect())
     by_date = sorted(tuple(r) for r in drops.drop_persistence(c, order=drops.CALENDAR_ORDER).collect())
     assert by_month == by_date
+
+
+def test_one_line_with_a_third_of_all_items(spark, scratch):
+    # made-up bill items for the test: line HOT carries a third of all rows, spread over twelve cycles
+    from compare import assert_same
+    from meterlens.plans.oracles import oracle_queries
+    from pyspark.sql import functions as F
+
+    months = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    others = spark.range(60000).select(
+        F.concat(F.lit("L"), (F.col("id") % 3000).cast("string")).alias("line"),
+        F.element_at(F.array(*[F.lit(m) for m in months]), (F.col("id") % 12 + 1).cast("int")).alias("month"),
+        ((F.col("id") * 7919) % 97 / 4).alias("used"),
+    )
+    hot = spark.range(30000).select(
+        F.lit("HOT").alias("line"),
+        F.element_at(F.array(*[F.lit(m) for m in months]), (F.col("id") % 12 + 1).cast("int")).alias("month"),
+        F.when(F.col("id") % 12 < 6, 0.01).otherwise(0.0001 * (F.col("id") % 3)).alias("used"),
+    )
+    items = others.unionByName(hot).select(
+        F.lit(None).cast("string").alias("general_id"),
+        F.concat(F.col("month"), F.lit(" 1, 2022")).alias("rd_bill_cycle_date"),
+        F.lit("1").alias("rd_account_number"),
+        F.col("line").alias("rd_wireless_number"),
+        F.lit("Data").alias("rd_item_category"),
+        F.lit("").alias("rd_date"),
+        F.lit("Usage").alias("rd_item_type"),
+        F.lit("Monthly Data Plan").alias("rd_item_description"),
+        F.lit("").alias("rd_share_description"),
+        F.lit("").alias("rd_usage_period"),
+        F.lit("").alias("rd_allowance"),
+        F.col("used").cast("string").alias("rd_used"),
+        F.lit(None).cast("decimal(38,9)").alias("pd_used_in_bytes"),
+        F.lit(None).cast("int").alias("pd_used"),
+    )
+    items.write.parquet(f"{scratch}/usage_items.parquet")
+    assert_same(analysis.drop_persistence(spark, scratch), scratch, oracle_queries()["drop_persistence_job"])
