@@ -91,8 +91,9 @@ def cascade_delete_imports(spark: SparkSession, tables_dir: str, out_dir: str |
     usage = read_table(spark, tables_dir, "usage_items")
     deletions = read_table(spark, tables_dir, "import_deletions")
     kept_imports, kept_usage = integrity.cascade_delete(imports, usage, deletions)
-    kept_imports.write.mode("overwrite").parquet(f"{folder}/bill_imports")
-    kept_usage.write.mode("overwrite").parquet(f"{folder}/usage_items")
+    outputs = [(kept_imports, f"{folder}/bill_imports"), (kept_usage, f"{folder}/usage_items")]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda out: out[0].write.mode("overwrite").parquet(out[1]), outputs))
     after = {
         "bill_imports": spark.read.parquet(f"{folder}/bill_imports"),
         "usage_items": spark.read.parquet(f"{folder}/usage_items"),
