@@ -230,3 +230,45 @@ def test_series_text_is_shortest_round_trip(spark):
         return ("-" if sign else "") + ds[0] + "." + (ds[1:] or "0") + "E" + str(point)
 
     assert parts == [java(v) for v in values]
+
+
+# Bill items derived from the order line table: parts act as phone lines, ship
+# months fold into one billing year (July to June), usage is a quarter of the
+# quantity and returned items are not data plan items.
+DERIVED_ITEMS_SQL = """
+SELECT '00000000-0000-4000-8000-' || lpad(CAST(l_orderkey AS STRING), 12, '0') AS general_id,
+       substring(monthname(l_shipdate), 1, 3) || ' 15, '
+         || CASE WHEN month(l_shipdate) >= 7 THEN '2020' ELSE '2021' END AS rd_bill_cycle_date,
+       CAST(l_suppkey AS STRING) AS rd_account_number,
+       CAST(2000000000 + l_partkey AS STRING) AS rd_wireless_number,
+       'Data' AS rd_item_category,
+       CAST(CAST(l_shipdate AS DATE) AS STRING) AS rd_date,
+       'Usage' AS rd_item_type,
+       CASE WHEN l_returnflag = 'R' THEN 'Messaging' ELSE 'Monthly Data Plan' END AS rd_item_description,
+       'Individual' AS rd_share_description,
+       'Current' AS rd_usage_period,
+       '10' AS rd_allowance,
+       CAST(l_quantity / 4 AS STRING) AS rd_used,
+       CAST(CAST(l_quantity AS BIGINT) * 268435456 AS DECIMAL(38,9)) AS pd_used_in_bytes,
+       CAST(NULL AS INT) AS pd_used
+FROM lineitem
+"""
+
+# (scale, order) -> (rows, total dropped, total underneath, total percentage), worked out independently
+DERIVED_TOTALS = {
+    ("sf0.001", "month_index"): (200, 383, 163, 8568),
+    ("sf0.001", "chronological"): (200, 391, 168, 8800),
+    ("sf0.01", "month_index"): (1994, 3672, 1499, 85069),
+    ("sf0.01", "chronological"): (1994, 3689, 1552, 86235),
+}
+
+
+@pytest.mark.parametrize("scale,order", sorted(DERIVED_TOTALS))
+def test_totals_over_items_derived_from_order_lines(spark, scale, order):
+    from conftest import data_root
+
+    spark.read.parquet(str(data_root() / scale / "lineitem.parquet")).createOrReplaceTempView("lineitem")
+    usage = spark.sql(DERIVED_ITEMS_SQL)
+    result = drops.drop_persistence(cycles.cycle_usage(usage), order=order, series=False)
+    totals = result.agg(F.count(F.lit(1)), F.sum("dropped"), F.sum("underneath"), F.sum("percentage")).first()
+    assert tuple(totals) == DERIVED_TOTALS[(scale, order)]
