@@ -148,20 +148,30 @@ def approx_top_lines(usage: DataFrame, share: float = 0.01, support: float = 0.0
 
     A frequent-items sketch (one pass, fixed-size state per task) proposes
     every line above ``support``; there are at most about 1/support such
-    candidates, so they are broadcast and counted exactly in a second,
-    filtered pass. No per-line aggregate over the whole table is needed.
+    candidates, so they are broadcast. A second pass counts each candidate's
+    rows and, in the same aggregate, all other rows under one empty key
+    (combined map-side), which gives the total; no per-line aggregate over
+    the whole table is needed.
     """
     lines = usage.where(F.col("rd_wireless_number").isNotNull()).select(
         F.col("rd_wireless_number").alias("line_number")
     )
-    total = lines.count()
     sketch = lines.stat.freqItems(["line_number"], support)
-    candidates = sketch.select(F.explode(sketch.columns[0]).alias("line_number"))
+    candidates = sketch.select(F.explode(sketch.columns[0]).alias("line_number")).withColumn(
+        "candidate", F.col("line_number")
+    )
     counted = (
-        lines.join(F.broadcast(candidates), "line_number", "left_semi")
-        .groupBy("line_number")
+        lines.join(F.broadcast(candidates), "line_number", "left")
+        .groupBy("candidate")
         .agg(F.count(F.lit(1)).alias("items"))
     )
-    return counted.where(F.col("items") >= F.lit(share * total)).select(
-        "line_number", "items", (F.col("items") / F.lit(float(total))).alias("share")
+    total = F.sum("items").over(Window.partitionBy())
+    return (
+        counted.withColumn("total", total)
+        .where(F.col("candidate").isNotNull() & (F.col("items") >= F.lit(share) * F.col("total")))
+        .select(
+            F.col("candidate").alias("line_number"),
+            "items",
+            (F.col("items") / F.col("total")).cast("double").alias("share"),
+        )
     )
