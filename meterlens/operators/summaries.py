@@ -31,6 +31,26 @@ def account_cycle_usage(usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:
     )
 
 
+def share_cycle_usage(usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:
+    """Plan usage per (sharing arrangement, cycle text): distinct lines, items and exact gigabytes.
+
+    Sharing arrangements ('Individual', 'Shared', pooled plans, free-text
+    notes) are taken as written, so pooled and individual usage can be
+    compared cycle by cycle.
+    """
+    plan = usage.where(F.col("rd_item_description") == item).select(
+        F.col("rd_share_description").alias("share_description"),
+        F.col("rd_bill_cycle_date").alias("cycle"),
+        "rd_wireless_number",
+        parse_amount("rd_used").alias("amount"),
+    )
+    return plan.groupBy("share_description", "cycle").agg(
+        F.count_distinct("rd_wireless_number").alias("lines"),
+        F.count(F.lit(1)).alias("items"),
+        exact_sum("amount").alias("gigabytes"),
+    )
+
+
 def top_usage_lines(usage: DataFrame, k: int = 100, item: str = PLAN_ITEM) -> DataFrame:
     """The ``k`` lines with the most plan usage over the whole period, ranked."""
     totals = (

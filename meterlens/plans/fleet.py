@@ -135,6 +135,11 @@ def account_cycle_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.account_cycle_usage(_usage(spark, tables_dir))
 
 
+def cycle_usage_by_share_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan usage per sharing arrangement and cycle."""
+    return summaries.share_cycle_usage(_usage(spark, tables_dir))
+
+
 def top_usage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 lines with the most plan usage."""
     return summaries.top_usage_lines(_usage(spark, tables_dir))
