@@ -24,20 +24,25 @@ def line_models(attributes: DataFrame) -> DataFrame:
     return latest.select(F.col("wireless_number").alias("line_number"), F.col("r.model").alias("model"))
 
 
-def line_main_accounts(usage: DataFrame, item: str) -> DataFrame:
-    """Each line's main account: the account number with most of its items of ``item``.
+def line_main_value(usage: DataFrame, item: str, column: str, alias: str) -> DataFrame:
+    """Each line's main value of ``column``: the one on most of its items of ``item``.
 
-    Ties go to the least account number; null accounts are ignored. Items are
-    counted per (line, account) first, so a line with very many items is a
-    handful of rows before the per-line choice.
+    Ties go to the least value; null values are ignored. Items are counted
+    per (line, value) first, so a line with very many items is a handful of
+    rows before the per-line choice.
     """
     counts = (
-        usage.where((F.col("rd_item_description") == item) & F.col("rd_account_number").isNotNull())
-        .groupBy(F.col("rd_wireless_number").alias("line_number"), F.col("rd_account_number").alias("account_number"))
+        usage.where((F.col("rd_item_description") == item) & F.col(column).isNotNull())
+        .groupBy(F.col("rd_wireless_number").alias("line_number"), F.col(column).alias(alias))
         .agg(F.count(F.lit(1)).alias("items"))
     )
-    order = F.struct((-F.col("items")).alias("n"), F.col("account_number"))
-    return counts.groupBy("line_number").agg(F.min_by("account_number", order).alias("account_number"))
+    order = F.struct((-F.col("items")).alias("n"), F.col(alias))
+    return counts.groupBy("line_number").agg(F.min_by(alias, order).alias(alias))
+
+
+def line_main_accounts(usage: DataFrame, item: str) -> DataFrame:
+    """Each line's main account: the account number with most of its items of ``item``."""
+    return line_main_value(usage, item, "rd_account_number", "account_number")
 
 
 def lines_without_attributes(usage: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -64,6 +64,19 @@ def drop_persistence_by_account(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def drop_persistence_by_share_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop persistence totals per main sharing arrangement of the line (the one on most of its plan items)."""
+    usage = _usage(spark, tables_dir)
+    result = drop_persistence(cycle_usage(usage), series=False)
+    shares = lines.line_main_value(usage, PLAN_ITEM, "rd_share_description", "share_description")
+    joined = result.join(shares, result["line_number"].eqNullSafe(shares["line_number"]), "left").select(
+        result["line_number"], "share_description", "dropped", "underneath", "percentage"
+    )
+    return persistence_totals(joined, keys=["share_description"]).select(
+        "share_description", "lines", "dropped", "underneath", "rate"
+    )
+
+
 def line_cycle_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line and cycle plan usage with the bills' account ids and the line's model.
 
