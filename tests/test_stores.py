@@ -129,3 +129,44 @@ def test_register_merge_does_not_depend_on_batching(spark, sf001):
         state = lines.register_state(state, batch)
     live = state.where(~F.col("deleted")).drop("deleted")
     assert rows(live.collect()) == rows(whole.collect())
+
+
+def test_register_history_and_merge_by_hand(spark):
+    import datetime as dt
+
+    # made-up register rows and change feed for the test
+    def t(text):
+        return dt.datetime.fromisoformat(text)
+
+    base = spark.createDataFrame(
+        [("N1", t("2021-01-01 00:00:00"), "A"), ("N2", t("2021-02-01 00:00:00"), "X")],
+        "wireless_number string, created_at timestamp_ntz, model string",
+    )
+    feed_rows = [
+        ("N1", "B", t("2021-01-01 00:00:00"), t("2021-06-01 00:00:00"), "upsert"),
+        ("N1", "B", t("2021-01-01 00:00:00"), t("2021-06-01 00:00:00"), "upsert"),
+        ("N1", None, t("2021-01-01 00:00:00"), t("2021-09-01 00:00:00"), "delete"),
+        ("N1", "C", t("2021-03-01 00:00:00"), t("2021-12-01 00:00:00"), "upsert"),
+        ("N2", "Y", t("2021-02-01 00:00:00"), t("2021-05-01 00:00:00"), "upsert"),
+        ("N2", None, t("2021-02-01 00:00:00"), t("2021-05-01 00:00:00"), "delete"),
+        ("N3", "Z", t("2022-01-01 00:00:00"), t("2022-01-02 00:00:00"), "upsert"),
+    ]
+    feed = spark.createDataFrame(
+        feed_rows, "wireless_number string, model string, created_at timestamp_ntz, updated_at timestamp_ntz, op string"
+    )
+    history = sorted(
+        (r.wireless_number, r.valid_from, r.valid_to, r.model, r.is_current)
+        for r in lines.line_model_history(base, feed).collect()
+    )
+    assert history == [
+        ("N1", t("2021-01-01 00:00:00"), t("2021-06-01 00:00:00"), "A", False),
+        ("N1", t("2021-06-01 00:00:00"), t("2021-09-01 00:00:00"), "B", False),
+        ("N1", t("2021-12-01 00:00:00"), None, "C", True),
+        ("N2", t("2021-02-01 00:00:00"), t("2021-05-01 00:00:00"), "X", False),
+        ("N3", t("2022-01-02 00:00:00"), None, "Z", True),
+    ]
+    merged = sorted(tuple(r) for r in lines.merge_line_register(base, feed).collect())
+    assert merged == [
+        ("N1", t("2021-03-01 00:00:00"), "C", t("2021-12-01 00:00:00")),
+        ("N3", t("2022-01-01 00:00:00"), "Z", t("2022-01-02 00:00:00")),
+    ]
