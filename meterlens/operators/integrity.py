@@ -25,6 +25,7 @@ from meterlens.functions.columns import (
     normalise_spaces,
     parse_amount,
 )
+from meterlens.operators.joins import salted_join
 from meterlens.tables import REQUIRED_COLUMNS, USAGE_ITEMS
 
 
@@ -142,11 +143,14 @@ def cascade_delete(
     """The imports and usage items left after deleting requested imports and their items.
 
     Ids compare lower-cased; unknown and repeated requests do nothing; null
-    keys never match; every other row stays, repeats included.
+    keys never match; every other row stays, repeats included. Every item
+    row is kept or dropped on its own, so the items cannot be pre-aggregated;
+    the anti join is salted so a bill holding a large share of all items is
+    spread over many join partitions.
     """
-    gone = deleted_import_ids(imports, deletions).withColumnRenamed("id", "_gone")
-    kept_imports = imports.join(gone, lower_id("id") == F.col("_gone"), "left_anti")
-    kept_usage = usage.join(gone, lower_id("general_id") == F.col("_gone"), "left_anti")
+    gone = deleted_import_ids(imports, deletions)
+    kept_imports = imports.join(gone.withColumnRenamed("id", "_gone"), lower_id("id") == F.col("_gone"), "left_anti")
+    kept_usage = salted_join(usage, gone, lower_id("general_id"), "id", "left_anti")
     return kept_imports, kept_usage
 
 

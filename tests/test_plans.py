@@ -123,3 +123,24 @@ def test_one_line_with_a_third_of_all_items(spark, scratch):
     )
     items.write.parquet(f"{scratch}/usage_items.parquet")
     assert_same(analysis.drop_persistence(spark, scratch), scratch, oracle_queries()["drop_persistence_job"])
+
+
+def test_salted_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from compare import rows
+    from meterlens.operators.joins import salted_join
+
+    # made-up rows for the test: key k0 holds half of them, some keys are null, rows repeat
+    items = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("k0"))
+        .when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string")))
+        .alias("key"),
+        (F.col("id") % 3).alias("v"),
+    )
+    keys = spark.createDataFrame([("k0", 1), ("k3", 2), ("k9", 3), (None, 4)], "key string, tag int")
+    for how in ("left_anti", "left_semi", "left", "inner"):
+        salted = salted_join(items, keys, F.col("key"), "key", how)
+        plain = items.join(keys.withColumnRenamed("key", "_k"), F.col("key") == F.col("_k"), how).drop("_k")
+        assert rows(salted.collect()) == rows(plain.collect()), how
