@@ -54,13 +54,26 @@ def typed_usage(usage: DataFrame) -> DataFrame:
     )
 
 
-def store_typed_usage(spark: SparkSession, usage: DataFrame, path: str) -> DataFrame:
+def store_typed_usage(
+    spark: SparkSession, usage: DataFrame, path: str, files_per_month: int | None = None
+) -> DataFrame:
     """Write typed usage items partitioned by cycle_month, replacing any earlier table.
 
     Rows without a billing month go to Spark's default (null) partition.
+    By default there is no shuffle: each task sorts its rows by month and
+    writes one file per month it holds. With ``files_per_month`` the rows
+    are first hash-partitioned by (month, a hash of the row) so each month
+    is written as that many files, trading one shuffle for far fewer, larger
+    files when the input has many more tasks than months.
     Returns the stored table read back.
     """
-    typed_usage(usage).write.mode("overwrite").partitionBy("cycle_month").parquet(path)
+    typed = typed_usage(usage)
+    if files_per_month:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in typed.columns]), F.lit(files_per_month))
+        typed = typed.repartition("cycle_month", spread)
+    else:
+        typed = typed.sortWithinPartitions("cycle_month")
+    typed.write.mode("overwrite").partitionBy("cycle_month").parquet(path)
     return spark.read.schema(TYPED_USAGE).parquet(path).select(*[f.name for f in TYPED_USAGE.fields])
 
 

@@ -170,3 +170,12 @@ def test_register_history_and_merge_by_hand(spark):
         ("N1", t("2021-03-01 00:00:00"), "C", t("2021-12-01 00:00:00")),
         ("N3", t("2022-01-01 00:00:00"), "Z", t("2022-01-02 00:00:00")),
     ]
+
+
+def test_typed_store_with_few_files_per_month(spark, sf0001, scratch):
+    usage = read_table(spark, sf0001, "usage_items")
+    path = f"{scratch}/typed_compact"
+    stored = stores.store_typed_usage(spark, usage, path, files_per_month=2)
+    assert rows(stored.collect()) == rows(stores.store_typed_usage(spark, usage, f"{scratch}/typed_plain").collect())
+    for month_dir in glob.glob(f"{path}/cycle_month=*"):
+        assert len(glob.glob(f"{month_dir}/*.parquet")) <= 2
