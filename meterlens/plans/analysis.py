@@ -172,6 +172,27 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP_THRES
     )
 
 
+def drop_persistence_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted and sustained drops of qualifying lines per calendar quarter of the drop cycle.
+
+    Drops are those of the job (month order); a drop whose cycle text is not
+    a 'Mon d, yyyy' date falls in the null quarter. rate = sustained / drops.
+    """
+    flagged = drops.qualifying_flags(_cycles(spark, tables_dir))
+    per_quarter = (
+        flagged.where("is_drop")
+        .groupBy(F.trunc("cycle_date", "quarter").alias("quarter"))
+        .agg(
+            F.count(F.lit(1)).alias("dropped"),
+            F.count_if("is_sustained").alias("underneath"),
+            F.count_distinct("line_number").alias("lines"),
+        )
+    )
+    return per_quarter.select(
+        "quarter", "lines", "dropped", "underneath", (F.col("underneath") / F.col("dropped")).alias("rate")
+    )
+
+
 def high_usage_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest run of consecutive cycles above 10 GB per line, calendar order."""
     return drops.high_usage_streaks(_cycles(spark, tables_dir))
