@@ -12,9 +12,12 @@ Layout:
   cycle dates, UUID checks, report rendering).
 * ``sources`` - table readers, the raw CSV line parser and the bulk loader.
 * ``operators`` - reusable DataFrame operators (cycle usage, drop scoring,
-  integrity checks, line register merges, usage summaries).
+  integrity checks, line register merges, usage summaries, salted joins,
+  forecasting and clustering models).
 * ``plans`` - whole jobs over a folder of tables, each a function of
-  ``(spark, tables_dir)`` returning a DataFrame.
+  ``(spark, tables_dir)`` returning a DataFrame, with the reports and the
+  DuckDB statements (``plans/sql``) that state what many of them return.
+* ``tables`` and ``workspace`` - declared schemas and keys; where jobs write.
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """
 
