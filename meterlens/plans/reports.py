@@ -59,7 +59,9 @@ def write_report(lines: DataFrame, header: str, path: str, single_file: bool = F
     spark = lines.sparkSession
     head = spark.createDataFrame([(header,)], "text string").coalesce(1)
     if single_file:
-        report = head.unionByName(lines.select("text").orderBy("text")).coalesce(1)
+        # one file, header first, lines sorted: one task sorts the whole report
+        keyed = head.select(F.lit(0).alias("k"), "text").unionByName(lines.select(F.lit(1).alias("k"), "text"))
+        report = keyed.repartition(1).sortWithinPartitions("k", "text").select("text")
     else:
         report = head.unionByName(lines.select("text"))
     report.write.mode("overwrite").text(path)

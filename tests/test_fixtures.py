@@ -272,3 +272,18 @@ def test_totals_over_items_derived_from_order_lines(spark, scale, order):
     result = drops.drop_persistence(cycles.cycle_usage(usage), order=order, series=False)
     totals = result.agg(F.count(F.lit(1)), F.sum("dropped"), F.sum("underneath"), F.sum("percentage")).first()
     assert tuple(totals) == DERIVED_TOTALS[(scale, order)]
+
+
+def test_single_file_report_is_sorted_after_its_header(spark, scratch):
+    import glob
+
+    result = spark.createDataFrame(
+        [(f"{i:010d}", [12.0], 0, 0, i % 101) for i in range(60, 0, -1)],
+        "line_number string, gigabytes array<double>, dropped int, underneath int, percentage int",
+    ).repartition(5)
+    paths = reports.write_reports(result, scratch, single_file=True)
+    parts = sorted(glob.glob(f"{paths['summary']}/part-*"))
+    assert len(parts) == 1
+    lines = open(parts[0]).read().splitlines()
+    assert lines[0] == reports.SUMMARY_HEADER
+    assert lines[1:] == sorted(lines[1:]) and len(lines) == 61
