@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from meterlens.llm import bpe
 from meterlens.llm.near_duplicates import near_duplicates
+from meterlens.llm.piece_counts import piece_counts
+from meterlens.llm.token_blocks import read_token_blocks, token_checksums, write_token_blocks
+from meterlens.llm.vocabulary import tokenizer_file
+from meterlens.workspace import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +19,28 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their word shingles, with the one to keep of each."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def token_block_documents(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Where each document's tokens stand in the compressed token files, with the checksum of its ids read back."""
+    path = run_folder(spark, "token_blocks")
+    write_token_blocks(_table(spark, tables_dir, "documents"), tokenizer_file(tokenizer), path)
+    return token_checksums(read_token_blocks(spark, path))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    content = tokenizer_file(tokenizer)
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = bpe.decode(bpe.encode(documents, content).select("doc_id", "ids"), content)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def document_piece_counts(spark: SparkSession, tables_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Word pieces of every document under greedy longest-match splitting."""
+    return piece_counts(_table(spark, tables_dir, "documents"), tokenizer_file(tokenizer))
