@@ -75,11 +75,13 @@ class Coder(Vocabulary):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as native 32-bit integers."""
-        if self.special_pattern and self.special_pattern.search(text):
-            parts = self.special_pattern.split(text)
-            return b"".join(
-                array("i", [self.special[p]]).tobytes() if k % 2 else self.encode(p) for k, p in enumerate(parts)
-            )
+        if not self.special_pattern or not self.special_pattern.search(text):
+            return self.encode_plain(text)
+        parts = enumerate(self.special_pattern.split(text))
+        return b"".join(array("i", [self.special[p]]).tobytes() if k % 2 else self.encode_plain(p) for k, p in parts)
+
+    def encode_plain(self, text: str) -> bytes:
+        """Ids of a text in which special tokens are ordinary text."""
         return b"".join(map(self.words.__getitem__, pieces(text)))
 
     def decode(self, ids: list[int]) -> str:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meterlens.llm import bpe
+from meterlens.llm.decontamination import benchmark_passages
+from meterlens.llm.language_id import identify_languages, train
+from meterlens.llm.licenses import license_notices
 from meterlens.llm.near_duplicates import near_duplicates
 from meterlens.llm.piece_counts import piece_counts
 from meterlens.llm.token_blocks import read_token_blocks, token_checksums, write_token_blocks
@@ -44,3 +47,22 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer: str = "by
 def document_piece_counts(spark: SparkSession, tables_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
     """Word pieces of every document under greedy longest-match splitting."""
     return piece_counts(_table(spark, tables_dir, "documents"), tokenizer_file(tokenizer))
+
+
+def documents_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by models of those that are not held out, one of four by the checksum of its id."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    models = train(documents.where(~held_out))
+    found = identify_languages(documents.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the place."""
+    return benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that documents state, with the place of the notice."""
+    return license_notices(_table(spark, tables_dir, "documents"))
