@@ -8,6 +8,7 @@ from meterlens.llm import bpe
 from meterlens.llm.decontamination import benchmark_passages
 from meterlens.llm.language_id import identify_languages, train
 from meterlens.llm.licenses import license_notices
+from meterlens.llm.line_dedup import dedup_lines
 from meterlens.llm.near_duplicates import near_duplicates
 from meterlens.llm.piece_counts import piece_counts
 from meterlens.llm.token_blocks import read_token_blocks, token_checksums, write_token_blocks
@@ -66,3 +67,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses that documents state, with the place of the notice."""
     return license_notices(_table(spark, tables_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, exactly or nearly."""
+    return dedup_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
