@@ -12,6 +12,7 @@ from meterlens.llm.line_dedup import dedup_lines
 from meterlens.llm.near_duplicates import near_duplicates
 from meterlens.llm.piece_counts import piece_counts
 from meterlens.llm.token_blocks import read_token_blocks, token_checksums, write_token_blocks
+from meterlens.llm.vector_duplicates import vector_duplicates
 from meterlens.llm.vocabulary import tokenizer_file
 from meterlens.workspace import run_folder
 
@@ -72,3 +73,8 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has, exactly or nearly."""
     return dedup_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that point the same way, with the one to keep of each."""
+    return vector_duplicates(_table(spark, tables_dir, "embeddings"))
