@@ -11,6 +11,9 @@ number. All of it is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from meterlens.llm.stored import stored
@@ -18,6 +21,7 @@ from meterlens.workspace import run_folder
 
 EDITS = 2
 LEAST_CHARS = 20
+AHEAD = 40
 GROUP = 8  # bits of the state for each number of edits
 
 
@@ -36,7 +40,7 @@ def index_keys(line: Column, length: Column) -> list[Column]:
 
 
 def probe_keys(line: Column, length: Column) -> list[Column]:
-    """Keys of all substrings that may be a segment of a line up to EDITS characters shorter.
+    """Keys of substrings that may be a shifted segment of a line as long or up to EDITS characters shorter.
 
     A segment with k others before it was shifted by k edits at most, if it is
     the first one unchanged, and what follows it by as many as segments follow,
@@ -48,12 +52,32 @@ def probe_keys(line: Column, length: Column) -> list[Column]:
             place, size = segment(length - shorter, k)
             after = EDITS - k
             for shift in range(max(-k, shorter - after), min(k, shorter + after) + 1):
+                if shorter == 0 and shift <= 0:
+                    continue  # of two lines as long, one is shifted forward, or the segment is in the same place
                 found.append(F.xxhash64(length - shorter, F.lit(k), F.substring(line, place + shift, size)))
     return found
 
 
-def within_edits(a: Column, b: Column, length_a: Column, length_b: Column) -> Column:
-    """Whether the arrays of characters ``a`` and ``b`` are at most EDITS insertions, deletions and changes apart.
+def near(a: Column, b: Column) -> Column:
+    """Whether two lines are at most EDITS insertions, deletions and changes of a character apart.
+
+    What they begin with in common is skipped. Most pairs differ too much
+    within the next AHEAD characters, so those are looked at first.
+    """
+    same = F.lit(0)
+    for step in (2**k for k in range(20, -1, -1)):  # longer lines just have a shorter part skipped
+        same = let(same, lambda n, step=step: n + F.when(F.substring(a, n + 1, step) == F.substring(b, n + 1, step), step).otherwise(0))
+    rest = let(same, lambda n: F.struct(*(F.split(F.substr(x, n + 1), "").alias(name) for name, x in (("a", a), ("b", b)))))
+    return let(rest, lambda r: edits_reach(r["a"], F.slice(r["b"], 1, AHEAD), None) & edits_reach(r["a"], r["b"], F.size(r["a"]) - F.size(r["b"])))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def edits_reach(a: Column, b: Column, longer: Column | None) -> Column:
+    """Whether EDITS edits turn the characters ``b`` into ``a``, which has ``longer`` more; None: into some start of it.
 
     Bit d of the e-th group of the state says that what was read of ``b`` can
     be turned into as many characters of ``a``, plus d - EDITS, with e edits.
@@ -68,20 +92,20 @@ def within_edits(a: Column, b: Column, length_a: Column, length_b: Column) -> Co
         return state
 
     def step(state: Column, char: Column) -> Column:
-        same = [F.when(F.get(state["chars"], state["at"] + d - EDITS) == char, F.lit(ones << d)).otherwise(F.lit(0)) for d in range(width)]
-        equal = same[0]
-        for more in same[1:]:
-            equal = equal.bitwiseOR(more)
+        same = [F.when(F.get(a, state["at"] + d - EDITS) == char, F.lit(ones << d)).otherwise(F.lit(0)) for d in range(width)]
+        equal = reduce(Column.bitwiseOR, same)
         before = state["bits"]
         changed = F.shiftleft(before, GROUP).bitwiseOR(F.shiftleft(before, GROUP - 1)).bitwiseAND(F.lit(mask))
         bits = skip(before.bitwiseAND(equal).bitwiseOR(changed))
-        return F.struct((state["at"] + 1).alias("at"), bits.alias("bits"), state["chars"].alias("chars"))
+        return F.struct((state["at"] + 1).alias("at"), bits.alias("bits"))
 
     start = sum(1 << GROUP * e + EDITS + d for e in range(EDITS + 1) for d in range(e + 1))
-    first = F.struct(F.lit(0).alias("at"), F.lit(start).cast("int").alias("bits"), a.alias("chars"))
-    end = GROUP * EDITS + EDITS + length_a - length_b
+    first = F.struct(F.lit(0).alias("at"), F.lit(start).alias("bits"))
     reached = F.aggregate(b, first, step, lambda s: s["bits"])
-    return (F.abs(length_a - length_b) <= EDITS) & (F.call_function("shiftright", reached, end).bitwiseAND(F.lit(1)) == 1)
+    if longer is None:
+        return reached != 0
+    end = F.call_function("shiftright", reached, GROUP * EDITS + EDITS + longer)
+    return (F.abs(longer) <= EDITS) & (end.bitwiseAND(F.lit(1)) == 1)
 
 
 def dedup_lines(documents: DataFrame) -> DataFrame:
@@ -97,30 +121,23 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = run_folder(spark, "line_dedup")
     row = F.xxhash64(documents["doc_id"], documents["text"]).alias("row")
-    texts = documents.select(row, "doc_id", "text")
-    lines = texts.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("no", "line")).withColumn(
-        "length", F.length("line")
-    ).where(F.col("length") >= LEAST_CHARS)
-    placed = lines.select("doc_id", "row", "no", F.xxhash64("line").alias("hash"), "length")
-    firsts = stored(
-        placed.groupBy("hash", "length").agg(F.min(F.struct("doc_id", "row", "no")).alias("first")), f"{folder}/lines"
-    )
-    copies = placed.join(firsts, ["hash", "length"]).where(
-        (F.col("row") != F.col("first.row")) | (F.col("no") != F.col("first.no"))
-    ).select("row", "no")
-    removed = copies.union(_near_lines(texts.select("row", "text"), firsts)).groupBy("row").agg(F.collect_set("no").alias("gone"))
-    removed = stored(removed, f"{folder}/removed")
-    made = ["n_lines", "n_removed", "text"]
-    columns = [documents[c] for c in documents.columns if c not in made]
-    joined = documents.select(row, F.struct(*columns).alias("own"), "text").join(removed, "row", "left")
+    lines = documents.select("doc_id", row, F.posexplode(F.split("text", "\n")).alias("no", "line"))
+    placed = lines.where(F.length("line") >= LEAST_CHARS).select("doc_id", "row", "no", F.xxhash64("line").alias("hash"))
+    firsts = stored(placed.groupBy("hash").agg(F.min(F.struct("doc_id", "row", "no")).alias("first")), f"{folder}/lines")
+    copies = placed.join(firsts, "hash").where((F.col("row") != F.col("first.row")) | (F.col("no") != F.col("first.no")))
+    texts = documents.select(row, "text").repartition("row").dropDuplicates(["row"])  # one shuffle serves all uses
+    gone = copies.select("row", "no").union(_near_lines(texts, firsts)).groupBy("row").agg(F.collect_set("no").alias("gone"))
     kept = F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("gone", k))
-    result = joined.select(
-        "own.*",
+    cleaned = texts.join(gone, "row", "left").select(
+        "row",
         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
     )
-    return result.select(*[c for c in documents.columns if c not in made[:2]], *made[:2])
+    made = ["n_lines", "n_removed"]
+    own = F.struct(*(documents[c] for c in documents.columns if c not in [*made, "text"])).alias("own")
+    result = documents.select(row, own).join(cleaned, "row").select("own.*", "text", *made)
+    return result.select(*[c for c in documents.columns if c not in made], *made)
 
 
 def _near_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -130,8 +147,10 @@ def _near_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     distinct = texts.join(by_row, "row").select("own", F.posexplode(F.split("text", "\n")).alias("no", "line"))
     distinct = distinct.where(F.array_contains("own", F.col("no"))).select("line", F.length("line").alias("length"))
     keyed = lambda keys: distinct.select(F.xxhash64("line").alias("hash"), F.explode(F.array(*keys)).alias("key"))
-    index = keyed(index_keys(line, F.col("length"))).withColumnRenamed("hash", "other")
-    pairs = keyed(probe_keys(line, F.col("length"))).join(index, "key").where("hash <> other")
+    index = keyed(index_keys(line, F.col("length")))
+    other = index.withColumnRenamed("hash", "other")
+    pairs = keyed(probe_keys(line, F.col("length"))).join(other, "key").where("hash <> other")
+    pairs = pairs.union(index.join(other, "key").where("hash < other"))  # segments in the same place
     pairs = pairs.select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
     place = lambda side: firsts.select(F.col("hash").alias(side), F.col("first").alias(f"first_{side}"))
     placed = pairs.join(place("a"), "a").join(place("b"), "b").select(
@@ -140,8 +159,6 @@ def _near_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     found = placed.select("later", "earlier", F.col("later.row").alias("row")).join(texts, "row")
     found = found.select("later", "earlier", F.get(F.split("text", "\n"), F.col("later.no")).alias("line"))
     found = found.withColumn("row", F.col("earlier.row")).join(texts, "row").select(
-        "later", "line", F.get(F.split("text", "\n"), F.col("earlier.no")).alias("other")
+        "later", F.array(F.struct("line", F.get(F.split("text", "\n"), F.col("earlier.no")).alias("other"))).alias("pair")
     )
-    compared = found.select("later", F.split("line", "").alias("a"), F.split("other", "").alias("b"))
-    near = compared.where(within_edits(F.col("a"), F.col("b"), F.size("a"), F.size("b")))
-    return near.select("later.row", "later.no")
+    return found.where(F.exists("pair", lambda p: near(p["line"], p["other"]))).select("later.row", "later.no")

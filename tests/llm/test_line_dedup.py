@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from meterlens.llm.line_dedup import EDITS, LEAST_CHARS, dedup_lines, within_edits
+from meterlens.llm.line_dedup import EDITS, LEAST_CHARS, dedup_lines, near
 
 
 def distance(a: str, b: str) -> int:
@@ -34,8 +34,8 @@ def test_edit_distance_within_the_band(spark):
     draw = random.Random(1)
     bases = ["".join(draw.choice("abé") for _ in range(draw.randint(1, 12))) for _ in range(1500)]
     pairs = [(a, b) for a in bases if (b := edited(draw, a, draw.randint(0, 4), "abé"))]
-    df = spark.createDataFrame(pairs, "a string, b string").select("a", "b", F.split("a", "").alias("x"), F.split("b", "").alias("y"))
-    for row in df.withColumn("near", within_edits(F.col("x"), F.col("y"), F.size("x"), F.size("y"))).collect():
+    df = spark.createDataFrame(pairs, "a string, b string")
+    for row in df.withColumn("near", near(F.col("a"), F.col("b"))).collect():
         assert row.near == (distance(row.a, row.b) <= EDITS), (row.a, row.b)
 
 
