@@ -24,14 +24,14 @@ PLAIN_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 UNSIGNED_DECIMAL = r"[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 # 8-4-4-4-12 hexadecimal digits, any letter case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # The expected cycle text: 'Mon d, yyyy', month as written, day without a
 # leading zero.
-CYCLE_DATE_PATTERN = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [1-9][0-9]?, [0-9]{4}$"
+CYCLE_DATE_PATTERN = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [1-9][0-9]?, [0-9]{4}\z"
 
 # 'yyyy-mm-dd HH:MM:SS' as written by the bill exports.
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 AMOUNT_TYPE = "decimal(38,9)"
 
@@ -42,7 +42,7 @@ def _col(c: str | Column) -> Column:
 
 def is_plain_decimal(text: str | Column) -> Column:
     """True when the text, outer white space ignored, is a plain decimal."""
-    return _col(text).rlike(r"^\s*" + PLAIN_DECIMAL + r"\s*$")
+    return _col(text).rlike(r"^\s*" + PLAIN_DECIMAL + r"\s*\z")
 
 
 def parse_amount(text: str | Column) -> Column:
@@ -51,13 +51,13 @@ def parse_amount(text: str | Column) -> Column:
     NaN, Infinity, grouped thousands ('1,024.5'), units ('12.5GB') and empty
     text all give null, so they drop out of sums instead of failing the job.
     """
-    digits = F.regexp_extract(_col(text), r"^\s*(" + PLAIN_DECIMAL + r")\s*$", 1)
+    digits = F.regexp_extract(_col(text), r"^\s*(" + PLAIN_DECIMAL + r")\s*\z", 1)
     return digits.try_cast(AMOUNT_TYPE)
 
 
 def allowance_gigabytes(text: str | Column) -> Column:
     """The N of an allowance text '<N> GB' as a double; null for anything else."""
-    digits = F.regexp_extract(_col(text), r"^\s*(" + UNSIGNED_DECIMAL + r") GB\s*$", 1)
+    digits = F.regexp_extract(_col(text), r"^\s*(" + UNSIGNED_DECIMAL + r") GB\s*\z", 1)
     return digits.try_cast(AMOUNT_TYPE).cast("double")
 
 

@@ -77,21 +77,22 @@ def month_index_table(usage: DataFrame) -> DataFrame:
     )
 
 
-# The analysis' own SQL over a named view of usage items: one row per line and
-# cycle text with the item count, the month label, the month number and the
-# exact usage sum, sorted by month number.
+# Plan usage per line and cycle text over a named view. Items are summed
+# first; month label and number are then worked out once for each sum.
 CYCLE_USAGE_SQL = """
-SELECT COUNT(*) AS total,
-       CAST(rd_wireless_number AS STRING) AS line,
-       UPPER(SUBSTRING(rd_bill_cycle_date, 1, 3)) AS month,
-       CAST(FLOOR(INSTR('{months}', UPPER(SUBSTRING(rd_bill_cycle_date, 1, 3))) / 4 + 1) AS BIGINT)
-         AS month_index,
-       CAST(TRY_SUM(TRY_CAST(NULLIF(REGEXP_EXTRACT(rd_used, '^\\\\s*({decimal})\\\\s*$', 1), '')
-                             AS DECIMAL(38, 9))) AS DOUBLE) AS gigabytes
-FROM {view}
-WHERE rd_item_description = '{item}'
-GROUP BY rd_wireless_number, rd_bill_cycle_date
-ORDER BY month_index ASC
+WITH plan AS (
+  SELECT rd_wireless_number AS line, rd_bill_cycle_date AS cycle,
+         TRY_CAST(NULLIF(REGEXP_EXTRACT(rd_used, '^\\\\s*({decimal})\\\\s*$', 1), '') AS DECIMAL(38, 9)) AS amount
+  FROM {view}
+  WHERE rd_item_description = '{item}'
+), sums AS (
+  SELECT line, UPPER(LEFT(cycle, 3)) AS month, COUNT(*) AS total, TRY_SUM(amount) AS amount
+  FROM plan
+  GROUP BY line, cycle
+)
+SELECT total, line, month, 1 + INSTR('{months}', month) DIV 4 AS month_index, CAST(amount AS DOUBLE) AS gigabytes
+FROM sums
+ORDER BY month_index
 """
 
 

@@ -290,10 +290,10 @@ def used_amount_mismatches(usage: DataFrame) -> DataFrame:
         "pd_used_in_bytes",
         "pd_used",
     )
-    expected_bytes = (F.col("amount") * F.lit(BYTES_PER_GIGABYTE)).cast("decimal(38,9)")
-    expected_mb = (F.col("amount") * F.lit(MEGABYTES_PER_GIGABYTE)).cast("decimal(38,9)")
-    bytes_off = F.col("pd_used_in_bytes").isNotNull() & (F.abs(F.col("pd_used_in_bytes") - expected_bytes) > 0.5)
-    mb_off = F.col("pd_used").isNotNull() & (F.abs(F.col("pd_used") - expected_mb) > 0.5)
+    expected_bytes = F.try_multiply("amount", F.lit(BYTES_PER_GIGABYTE)).try_cast("decimal(38,9)")
+    expected_mb = F.try_multiply("amount", F.lit(MEGABYTES_PER_GIGABYTE)).try_cast("decimal(38,9)")
+    bytes_off = F.col("pd_used_in_bytes").isNotNull() & F.coalesce(F.abs(F.try_subtract("pd_used_in_bytes", expected_bytes)) > 0.5, F.lit(True))
+    mb_off = F.col("pd_used").isNotNull() & F.coalesce(F.abs(F.try_subtract("pd_used", expected_mb)) > 0.5, F.lit(True))
     problem = (
         F.when(F.col("amount").isNull(), "unreadable_amount")
         .when(bytes_off & mb_off, "bytes_and_megabytes_mismatch")
@@ -302,8 +302,8 @@ def used_amount_mismatches(usage: DataFrame) -> DataFrame:
     )
     checked = items.select(
         "*",
-        F.round(expected_bytes).cast("decimal(38,0)").alias("expected_bytes"),
-        F.round(expected_mb).cast("bigint").alias("expected_megabytes"),
+        F.round(expected_bytes).try_cast("decimal(38,0)").alias("expected_bytes"),
+        F.round(expected_mb).try_cast("bigint").alias("expected_megabytes"),
         problem.alias("problem"),
     )
     return checked.where(F.col("problem").isNotNull()).drop("amount")

@@ -71,19 +71,19 @@ def top_usage_lines(usage: DataFrame, k: int = 100, item: str = PLAN_ITEM) -> Da
 
 
 def account_line_rollup(usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:
-    """Plan usage at line, account and overall level in one rollup."""
+    """Plan usage at line, account and overall level; the overall row is there without any items too."""
     plan = usage.where(F.col("rd_item_description") == item).select(
         F.col("rd_account_number").alias("account_number"),
         F.col("rd_wireless_number").alias("line_number"),
         parse_amount("rd_used").alias("amount"),
     )
-    rolled = plan.rollup("account_number", "line_number").agg(
-        F.grouping_id().alias("g"),
-        F.count(F.lit(1)).alias("items"),
-        exact_sum("amount").alias("gigabytes"),
+    sums = [F.count(F.lit(1)).alias("items"), exact_sum("amount").alias("gigabytes")]
+    rolled = plan.rollup("account_number", "line_number").agg(F.grouping_id().alias("g"), *sums).where("g < 3")
+    level = F.when(F.col("g") == 0, "line").otherwise("account")
+    names = F.lit("total").alias("level"), *(F.lit(None).cast("string").alias(c) for c in ("account_number", "line_number"))
+    return rolled.select(level.alias("level"), "account_number", "line_number", "items", "gigabytes").union(
+        plan.agg(*sums).select(*names, "items", "gigabytes")
     )
-    level = F.when(F.col("g") == 0, "line").when(F.col("g") == 1, "account").otherwise("total")
-    return rolled.select(level.alias("level"), "account_number", "line_number", "items", "gigabytes")
 
 
 def monthly_usage_pivot(usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:

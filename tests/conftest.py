@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -12,10 +11,9 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from table_folders import data_root  # the folder of this file must be on the path first
 
 
 @pytest.fixture(scope="session")

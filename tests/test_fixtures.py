@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from table_folders import data_root
 from pyspark.sql import functions as F
 
 from meterlens.functions.columns import cycle_date, month_index, month_label, parse_amount
@@ -265,8 +266,6 @@ DERIVED_TOTALS = {
 
 @pytest.mark.parametrize("scale,order", sorted(DERIVED_TOTALS))
 def test_totals_over_items_derived_from_order_lines(spark, scale, order):
-    from conftest import data_root
-
     spark.read.parquet(str(data_root() / scale / "lineitem.parquet")).createOrReplaceTempView("lineitem")
     usage = spark.sql(DERIVED_ITEMS_SQL)
     result = drops.drop_persistence(cycles.cycle_usage(usage), order=order, series=False)
