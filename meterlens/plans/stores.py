@@ -3,8 +3,8 @@
 Usage items are stored once with the typed amount and billing month, so
 later jobs prune by month and skip re-parsing text. Cycle usage is stored
 with its exact decimal sum, so a new batch of items merges into it: only the
-billing months that the batch touches are read and rewritten (dynamic
-partition overwrite), every other month's files stay as they are.
+billing months that the batch touches are read and rewritten, as new versions
+that are committed together; every other month's files stay as they are.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from meterlens.functions.columns import cycle_date, month_index, parse_amount
 from meterlens.operators.cycles import PLAN_ITEM
 from meterlens.sources.tables import read_table
+from meterlens.sources.versioned import parts_of, read_parts, replace_parts
 from meterlens.tables import USAGE_ITEMS
 from meterlens.workspace import run_folder
 
@@ -59,20 +60,18 @@ def store_typed_usage(
 ) -> DataFrame:
     """Write typed usage items partitioned by cycle_month, replacing any earlier table.
 
-    Rows without a billing month go to Spark's default (null) partition.
-    By default there is no shuffle: each task sorts its rows by month and
-    writes one file per month it holds. With ``files_per_month`` the rows
-    are first hash-partitioned by (month, a hash of the row) so each month
-    is written as that many files, trading one shuffle for far fewer, larger
-    files when the input has many more tasks than months.
-    Returns the stored table read back.
+    Rows without a billing month go to Spark's default (null) partition. Rows
+    are brought together by month first; adaptive execution splits large
+    months and merges small ones, so files have a useful size whatever the
+    number of input tasks. With ``files_per_month`` each month is written as
+    that many files at most. Returns the stored table read back.
     """
     typed = typed_usage(usage)
     if files_per_month:
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in typed.columns]), F.lit(files_per_month))
         typed = typed.repartition("cycle_month", spread)
     else:
-        typed = typed.sortWithinPartitions("cycle_month")
+        typed = typed.hint("rebalance", F.col("cycle_month"))
     typed.write.mode("overwrite").partitionBy("cycle_month").parquet(path)
     return spark.read.schema(TYPED_USAGE).parquet(path).select(*[f.name for f in TYPED_USAGE.fields])
 
@@ -103,41 +102,26 @@ def combine_partials(partials: DataFrame) -> DataFrame:
     ).select(*[f.name for f in STORED_CYCLES.fields])
 
 
-def store_cycle_partials(partials: DataFrame, path: str) -> None:
-    """Write stored cycle usage partitioned by billing month (replacing the table)."""
-    partials.select(*[f.name for f in STORED_CYCLES.fields]).write.mode("overwrite").partitionBy(
-        "cycle_month"
-    ).parquet(path)
+def _month_part() -> F.Column:
+    return F.coalesce(F.col("cycle_month").cast("string"), F.lit("undated"))
 
 
-def read_stored_cycles(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORED_CYCLES).parquet(path)
+def merge_cycle_partials(spark: SparkSession, path: str, partials: DataFrame, batch: int) -> None:
+    """Merge (line, cycle) partial sums into the table stored at ``path``, which the first batch creates.
 
-
-def merge_cycle_partials(spark: SparkSession, path: str, partials: DataFrame, staging: str) -> None:
-    """Merge new (line, cycle) partial sums into the stored table.
-
-    Only the months the new rows touch are read, combined with the new rows
-    and rewritten; ``staging`` holds the merged months between the read and
-    the overwrite, since a table cannot be overwritten while it is read.
+    Batches are numbered upwards from 0; one that was merged before changes
+    nothing. Only the months the new rows touch are read and rewritten.
     """
-    incoming = partials.select(*[f.name for f in STORED_CYCLES.fields])
-    incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-    incoming = spark.read.schema(STORED_CYCLES).parquet(f"{staging}/incoming")
-    touched = incoming.select(F.col("cycle_month").alias("touched_month")).distinct()
-    current = read_stored_cycles(spark, path).join(
-        touched, F.col("cycle_month").eqNullSafe(F.col("touched_month")), "left_semi"
-    )
-    merged = combine_partials(current.unionByName(incoming))
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    spark.read.schema(STORED_CYCLES).parquet(f"{staging}/merged").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("cycle_month").parquet(path)
+    incoming = partials.select(*STORED_CYCLES.fieldNames()).persist()
+    touched = parts_of(incoming, _month_part())
+    current = read_parts(spark, path, STORED_CYCLES, touched)
+    replace_parts(combine_partials(current.unionByName(incoming)), _month_part(), touched, path, batch)
+    incoming.unpersist()
 
 
 def stored_cycle_usage(spark: SparkSession, path: str) -> DataFrame:
     """Stored cycle usage in the columns of ``cycles.cycle_usage``."""
-    return read_stored_cycles(spark, path).select(
+    return read_parts(spark, path, STORED_CYCLES).select(
         "line_number",
         "cycle",
         "items",
@@ -150,7 +134,6 @@ def stored_cycle_usage(spark: SparkSession, path: str) -> DataFrame:
 def merge_usage_batches(spark: SparkSession, first: DataFrame, later: list[DataFrame], folder: str) -> DataFrame:
     """Store cycle usage of ``first``, merge each later batch into it, return the stored result."""
     path = f"{folder}/cycle_usage"
-    store_cycle_partials(cycle_partials(first), path)
-    for i, batch in enumerate(later):
-        merge_cycle_partials(spark, path, cycle_partials(batch), f"{folder}/staging/{i}")
+    for number, batch in enumerate([first, *later]):
+        merge_cycle_partials(spark, path, cycle_partials(batch), number)
     return stored_cycle_usage(spark, path)

@@ -1,0 +1,65 @@
+"""Stored tables whose parts are replaced by new versions.
+
+An update writes the new rows of the parts it touches to a folder of its own
+and then commits one small file that names the current folder of every part.
+Readers follow the latest such file, so a run that stops at any point leaves
+the table as it was, and an update that was committed before changes nothing
+when it is repeated. Folders that no part names any more are never read; they
+stay until the table's owner removes them.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PART = "_part"
+COMMIT = "part string, folder string"
+
+
+def _committed(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """(latest update, current folder of each part); -1 and none before the first update."""
+    try:
+        commits = spark.read.schema(COMMIT).parquet(f"{path}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1, {}
+    latest = max((int(re.search(r"/update=(\d+)/", file)[1]) for file in commits.inputFiles()), default=-1)
+    return latest, {r.part: r.folder for r in commits.where(F.col("update") == latest).collect()} if latest >= 0 else {}
+
+
+def parts_of(keys: DataFrame, part: Column) -> set[str]:
+    """The parts that rows fall in; a table has few enough of them to list on the driver."""
+    return {r[0] for r in keys.select(part.cast("string")).distinct().collect()}
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, parts: set[str] | None = None) -> DataFrame:
+    """Current rows of the table, or of some of its parts; only their files are listed and read."""
+    folders = _committed(spark, path)[1]
+    found = [f"{path}/rows/{folders[p]}/{PART}={p}" for p in sorted(folders) if parts is None or p in parts]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
+def replace_parts(rows: DataFrame, part: Column, touched: set[str], path: str, update: int) -> None:
+    """Make ``rows`` the whole content of the ``touched`` parts, in which they must all fall.
+
+    ``part`` is the part of a row and never null. Updates are numbered upwards
+    from 0; one that is not above the latest committed is already there.
+    """
+    spark = rows.sparkSession
+    latest, folders = _committed(spark, path)
+    if update <= latest:
+        return
+    folder = uuid.uuid4().hex
+    placed = rows.withColumn(PART, part.cast("string")).hint("rebalance", F.col(PART))
+    placed.write.partitionBy(PART).parquet(f"{path}/rows/{folder}")
+    written = spark.read.schema(f"{PART} string").parquet(f"{path}/rows/{folder}")
+    current = {p: f for p, f in folders.items() if p not in touched} | dict.fromkeys(parts_of(written, F.col(PART)), folder)
+    commit = spark.createDataFrame(sorted(current.items()), COMMIT).coalesce(1)  # one file, so it is there or not
+    commit.write.mode("append").parquet(f"{path}/commits/update={update}")

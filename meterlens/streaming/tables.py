@@ -1,25 +1,21 @@
-"""Stored tables that streaming jobs update in place, partition by partition.
+"""Keyed tables that streaming jobs keep current.
 
-A keyed table is stored as Parquet partitioned by a bucket column. Updating
-a set of keys rewrites only the buckets those keys fall in (dynamic partition
-overwrite). Each rewritten bucket also gets one marker row, so a bucket whose
-rows were all removed is still overwritten (with nothing but its marker);
-readers drop the markers. Updates read the affected buckets, stage the new
-content, then overwrite, because a table cannot be overwritten while it is
-being read.
+Rows are stored in a fixed number of buckets by a hash of their key. Updating
+a set of keys reads and rewrites only the buckets those keys fall in, as new
+versions that are committed together (``sources.versioned``), so a
+micro-batch that is stopped or repeated never loses or doubles a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-MARKER = "_marker"
-BUCKET = "_bucket"
+from meterlens.sources.versioned import parts_of, read_parts, replace_parts
 
 
 def bucket_of(columns: Sequence[str | Column], buckets: int) -> Column:
@@ -28,49 +24,6 @@ def bucket_of(columns: Sequence[str | Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    stored = T.StructType(
-        list(schema.fields) + [T.StructField(MARKER, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())]
-    )
-    try:
-        return spark.read.schema(stored).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored rows (markers dropped), in ``schema``'s columns; none before the first write."""
-    stored = _stored(spark, path, schema)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.where(~F.col(MARKER)).select(*schema.fieldNames())
-
-
-def read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: DataFrame) -> DataFrame:
-    """Stored rows of the given buckets only (markers dropped).
-
-    The bucket numbers are collected to the driver (at most the table's
-    fixed bucket count) and used as a partition filter, so only those
-    buckets' files are listed and read.
-    """
-    stored = _stored(spark, path, schema)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    wanted = sorted({r[0] for r in buckets.select(BUCKET).distinct().collect()})
-    return stored.where(F.col(BUCKET).isin(wanted) & ~F.col(MARKER)).select(*schema.fieldNames())
-
-
-def write_buckets(rows: DataFrame, buckets: DataFrame, path: str, key_bucket: Column) -> None:
-    """Overwrite the given buckets of the table with ``rows`` (which must all fall in them)."""
-    data = rows.withColumn(MARKER, F.lit(False)).withColumn(BUCKET, key_bucket)
-    markers = buckets.select(F.col(BUCKET), F.lit(True).alias(MARKER))
-    data.unionByName(markers, allowMissingColumns=True).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(BUCKET).parquet(path)
-
-
 def replace_keys(
     spark: SparkSession,
     path: str,
@@ -79,32 +32,20 @@ def replace_keys(
     buckets: int,
     removed_keys: DataFrame,
     new_rows: DataFrame,
-    staging: str,
+    update: int,
     bucket_columns: Sequence[str] | None = None,
 ) -> None:
     """Remove rows whose key is in ``removed_keys``, add ``new_rows``, rewriting touched buckets only.
 
-    Keys compare null-safely. New rows' keys must be among the removed keys
-    (a replacement) or be new keys. Rows are bucketed by ``bucket_columns``
-    (a prefix of the key, all of it by default), so a table bucketed by line
-    keeps all of a line's rows in one bucket.
+    Keys compare null-safely. New rows' keys must be among the removed keys.
+    Rows are bucketed by ``bucket_columns`` (a prefix of the key, all of it by
+    default), so a table bucketed by line keeps all of a line's rows in one
+    bucket. ``update`` numbers the table's updates; a repeated one changes
+    nothing.
     """
-    key_bucket = bucket_of(list(bucket_columns or keys), buckets)
-    removed = removed_keys.select(*keys).distinct()
-    removed.write.mode("overwrite").parquet(f"{staging}/keys")
-    removed = spark.read.parquet(f"{staging}/keys")
-    new_rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{staging}/rows")
-    added = spark.read.schema(schema).parquet(f"{staging}/rows")
-    touched = (
-        removed.select(key_bucket.alias(BUCKET)).unionByName(added.select(key_bucket.alias(BUCKET))).distinct()
-    )
-    touched.write.mode("overwrite").parquet(f"{staging}/buckets")
-    touched = spark.read.parquet(f"{staging}/buckets")
-    current = read_buckets(spark, path, schema, touched)
-    condition = None
-    for k in keys:
-        c = current[k].eqNullSafe(removed[k])
-        condition = c if condition is None else condition & c
-    kept = current.join(removed, condition, "left_anti").select(*schema.fieldNames())
-    kept.unionByName(added).write.mode("overwrite").parquet(f"{staging}/merged")
-    write_buckets(spark.read.schema(schema).parquet(f"{staging}/merged"), touched, path, key_bucket)
+    bucket = bucket_of(list(bucket_columns or keys), buckets)
+    removed = removed_keys.select(*(F.col(k).alias(f"removed_{k}") for k in keys)).distinct()
+    touched = parts_of(removed_keys, bucket)
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"removed_{k}")) for k in keys))
+    kept = read_parts(spark, path, schema, touched).join(removed, same, "left_anti")
+    replace_parts(kept.unionByName(new_rows.select(*schema.fieldNames())), bucket, touched, path, update)

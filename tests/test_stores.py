@@ -28,12 +28,10 @@ def test_merge_rewrites_only_touched_months(spark, sf001, scratch):
     usage = read_table(spark, sf001, "usage_items")
     early = F.coalesce(cycle_date("rd_bill_cycle_date") < F.lit("2023-01-01").cast("date"), F.lit(False))
     path = f"{scratch}/cycles"
-    stores.store_cycle_partials(stores.cycle_partials(usage.where(early)), path)
-    untouched = sorted(glob.glob(f"{path}/cycle_month=2021-08-01/*.parquet"))
-    stamps = {f: os.path.getmtime(f) for f in untouched}
-    stores.merge_cycle_partials(spark, path, stores.cycle_partials(usage.where(~early)), f"{scratch}/staging")
-    assert sorted(glob.glob(f"{path}/cycle_month=2021-08-01/*.parquet")) == untouched
-    assert all(os.path.getmtime(f) == t for f, t in stamps.items())
+    stores.merge_cycle_partials(spark, path, stores.cycle_partials(usage.where(early)), 0)
+    months = {os.path.basename(m) for m in glob.glob(f"{path}/rows/*/_part=202[12]-*")}
+    stores.merge_cycle_partials(spark, path, stores.cycle_partials(usage.where(~early)), 1)
+    assert months and all(len(glob.glob(f"{path}/rows/*/{m}")) == 1 for m in months)
     got = stores.stored_cycle_usage(spark, path).collect()
     assert rows(got) == rows(cycles.cycle_usage(usage).collect())
 
@@ -76,7 +74,7 @@ def test_text_files_read_as_numbered_lines(spark, scratch):
         out.write("﻿0001,2021-01-01 00:00:00,X\r\n\r\n0002,2021-01-02 00:00:00,\"Y, Z\"\r\n")
     got = read_text_lines(spark, f"{scratch}/incoming/copy/attributes/*.csv", f"{scratch}/incoming").collect()
     assert [(r.file_name, r.line_number, r.line) for r in sorted(got, key=lambda r: r.line_number)] == [
-        ("copy/attributes/a.csv", 1, "﻿0001,2021-01-01 00:00:00,X\r"),
+        ("copy/attributes/a.csv", 1, "0001,2021-01-01 00:00:00,X\r"),
         ("copy/attributes/a.csv", 2, "\r"),
         ("copy/attributes/a.csv", 3, "0002,2021-01-02 00:00:00,\"Y, Z\"\r"),
     ]

@@ -1,0 +1,76 @@
+"""Tables of versioned parts: repeated and stopped updates, removed parts; text files read in splits."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import DataFrameWriter, functions as F
+from pyspark.sql import types as T
+
+from meterlens.operators.models import usage_profile_clusters
+from meterlens.sources.csv import read_text_lines
+from meterlens.sources.versioned import read_parts, replace_parts
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+
+
+def content(spark, path):
+    return sorted(tuple(r) for r in read_parts(spark, path, SCHEMA).collect())
+
+
+def test_updates_apply_once_and_wholly(spark, scratch, monkeypatch):
+    path, part = f"{scratch}/versioned", F.col("k") % 3
+    assert content(spark, path) == []
+    replace_parts(spark.createDataFrame([(k, "a") for k in range(6)], SCHEMA), part, set(), path, 0)
+    change = spark.createDataFrame([(0, "b")], SCHEMA)
+    write = DataFrameWriter.parquet
+
+    def stop_at_commit(writer, target, *args, **kwargs):
+        if "/commits/" in target:
+            raise RuntimeError("stopped before the commit")
+        write(writer, target, *args, **kwargs)
+
+    monkeypatch.setattr(type(change.write), "parquet", stop_at_commit)
+    with pytest.raises(RuntimeError):
+        replace_parts(change, part, {"0", "1"}, path, 1)
+    monkeypatch.undo()
+    assert content(spark, path) == [(k, "a") for k in range(6)]
+    replace_parts(change, part, {"0", "1"}, path, 1)
+    want = [(0, "b"), (2, "a"), (5, "a")]
+    assert content(spark, path) == want
+    replace_parts(spark.createDataFrame([(0, "c")], SCHEMA), part, {"0"}, path, 1)  # was committed before
+    assert content(spark, path) == want
+    replace_parts(spark.createDataFrame([], SCHEMA), part, {"0", "2"}, path, 2)
+    assert content(spark, path) == []
+
+
+def test_text_lines_of_split_files(spark, tmp_path):
+    folder = tmp_path / "with space+plus" / "copy" / "general"
+    folder.mkdir(parents=True)
+    lines = [f"line {k} " + "x" * (k % 50) for k in range(20_000)]
+    (folder / "a b.csv").write_text("\n".join(lines) + "\n")
+    (folder / "c.csv").write_text("one\r\n\nthree")
+    root = str(tmp_path / "with space+plus")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        for given in (root, f"file://{root}/"):
+            read = read_text_lines(spark, f"{root}/*/*/*.csv", given)
+            assert read.rdd.getNumPartitions() > 0
+            got = sorted(tuple(r) for r in read.collect())
+            want = [("copy/general/a b.csv", k, line) for k, line in enumerate(lines, 1)]
+            assert got == want + [("copy/general/c.csv", k, line) for k, line in enumerate(["one\r", "", "three"], 1)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_usage_profiles_of_clear_series(spark):
+    # made-up monthly usage: 30 lines each that stay high, stay low or fall steadily, and 5 with a single month
+    series = {"heavy": lambda m: 30 + m % 2, "light": lambda m: 1 + m % 2 / 10, "declining": lambda m: 24 - 2 * m}
+    rows = [
+        (f"{name}{i}", f"m{m}", f"2022-{m + 1:02d}-01", float(use(m) + i / 100))
+        for name, use in series.items() for i in range(30) for m in range(12)
+    ] + [(f"short{i}", "m0", "2022-01-01", 400.0) for i in range(5)]
+    cycles = spark.createDataFrame(rows, "line_number string, cycle string, day string, gigabytes double")
+    found = usage_profile_clusters(cycles.withColumn("cycle_date", F.to_date("day")), k=3).collect()
+    for r in found:
+        assert r.profile == r.line_number.rstrip("0123456789").replace("short", "heavy")
