@@ -11,7 +11,7 @@ from meterlens.llm.licenses import license_notices
 from meterlens.llm.line_dedup import dedup_lines
 from meterlens.llm.near_duplicates import near_duplicates
 from meterlens.llm.piece_counts import piece_counts
-from meterlens.llm.token_blocks import read_token_blocks, token_checksums, write_token_blocks
+from meterlens.llm.token_blocks import read_token_blocks, write_token_blocks
 from meterlens.llm.vector_duplicates import vector_duplicates
 from meterlens.llm.vocabulary import tokenizer_file
 from meterlens.workspace import run_folder
@@ -30,7 +30,7 @@ def token_block_documents(spark: SparkSession, tables_dir: str, tokenizer: str =
     """Where each document's tokens stand in the compressed token files, with the checksum of its ids read back."""
     path = run_folder(spark, "token_blocks")
     write_token_blocks(_table(spark, tables_dir, "documents"), tokenizer_file(tokenizer), path)
-    return token_checksums(read_token_blocks(spark, path))
+    return read_token_blocks(spark, path, checksums=True)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:

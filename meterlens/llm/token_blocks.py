@@ -24,7 +24,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
@@ -35,7 +34,7 @@ END_ID = 1
 SCALE = 20  # frequencies sum to 2^SCALE
 LANES, CHECK_ROWS = 512, 128
 BLOCK_TOKENS = 262_144
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 LEAST = np.uint64(2**31)  # states stay from here to 2^63
 SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split() only
@@ -49,7 +48,8 @@ BLOCKS = (
 class Encoder:
     """Ids of whole texts from a tokenizer that drops white space and treats each stretch between it alone."""
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, kind: str):
+        self.kind = kind
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks are the parallelism
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_padding()
@@ -57,7 +57,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """32-bit ids of each text; each stretch is encoded when it first occurs."""
+        """Ids of each text as numbers of the array type ``kind``; each stretch is encoded when it first occurs."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         found = [SPACES.split(t) if SEPARATORS.search(t) else t.split() for t in texts]
@@ -65,14 +65,14 @@ class Encoder:
         for start in range(0, len(fresh), 10_000):
             part = fresh[start : start + 10_000]
             for stretch, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[stretch] = array("I", made.ids).tobytes()
+                self.known[stretch] = array(self.kind, made.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, f)) for f in found]
 
 
 @lru_cache(maxsize=2)
-def encoder(content: str) -> Encoder:
+def encoder(content: str, kind: str) -> Encoder:
     """Made once and kept by the Python worker from task to task."""
-    return Encoder(content)
+    return Encoder(content, kind)
 
 
 def slots(counts: np.ndarray) -> np.ndarray:
@@ -136,52 +136,6 @@ def coder(frequencies: bytes) -> Coder:
     return Coder(frequencies)
 
 
-def _in_blocks(content: str, end_id: int):
-    """Turns sorted (part, doc_id, text) rows of one part into rows of whole documents' ids."""
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end, first = encoder(content.value), np.array([end_id], dtype="<u4").tobytes(), 0
-        part, doc_ids, found, size = 0, [], [], 0
-
-        def block() -> pa.RecordBatch:
-            counts = pa.array([[len(f) // 4 for f in found]], pa.list_(pa.int32()))
-            columns = [pa.array([part], pa.int32()), pa.array([first]), pa.array([doc_ids], pa.list_(pa.int64())), counts]
-            ids = np.frombuffer(b"".join(found), dtype="<u4")
-            return pa.RecordBatch.from_arrays(
-                [*columns, pa.array([ids.astype("<u2" if len(ids) and ids.max() < 2**16 else "<u4").tobytes()])],
-                ["part", "first", "doc_ids", "counts", "ids"],
-            )
-
-        for rows in (b.slice(k, 256).to_pydict() for b in batches for k in range(0, len(b), 256)):
-            for part, doc_id, ids in zip(rows["part"], rows["doc_id"], own.encode([t or "" for t in rows["text"]]), strict=True):
-                doc_ids.append(doc_id)
-                found.append(ids + end)
-                size += len(ids) // 4 + 1
-                if size >= BLOCK_TOKENS:
-                    yield block()
-                    first, doc_ids, found, size = first + size, [], [], 0
-        if found:
-            yield block()
-
-    return convert
-
-
-def _ids(row: dict) -> np.ndarray:
-    """Ids of an uncompressed block, stored with two bytes each where they fit."""
-    return np.frombuffer(row["ids"], dtype="<u2" if len(row["ids"]) == 2 * sum(row["counts"]) else "<u4")
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            found = np.bincount(_ids(row), minlength=len(totals))
-            found[: len(totals)] += totals
-            totals = found
-    ids = np.flatnonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals[ids])], ["id", "n"])
-
-
 def write_token_blocks(documents: DataFrame, content: str, path: str, end_id: int = END_ID) -> None:
     """Write the token ids of ``documents(doc_id, text)`` to a new file set at ``path``.
 
@@ -189,21 +143,32 @@ def write_token_blocks(documents: DataFrame, content: str, path: str, end_id: in
     texts are encoded without added special tokens and end with ``end_id``, so
     a null or empty text has one id. Documents are in ascending order of
     doc_id; rows without one come first and rows that repeat one stand
-    together. Other columns don't matter.
+    together. Other columns don't matter. Texts are encoded where they are
+    read; only their ids are put in order.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(content)  # one tokenizer file
-    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-    sorted_rows = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text").sortWithinPartitions("doc_id", "text")
-    plain = stored(
-        sorted_rows.mapInArrow(
-            _in_blocks(shared, end_id), "part int, first long, doc_ids array<long>, counts array<int>, ids binary"
-        ),
-        f"{path}/plain",
-    )
     size = max(Tokenizer.from_str(content).get_vocab_size(), end_id + 1)
+    kind = "H" if size <= 2**16 else "I"  # ids take two bytes where they fit
+    width = array(kind).itemsize
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, end = encoder(shared.value, kind), array(kind, [end_id]).tobytes()
+        for rows in (b.slice(k, 256) for b in batches for k in range(0, len(b), 256)):
+            found = [ids + end for ids in own.encode([t or "" for t in rows.column(1).to_pylist()])]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            totals += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=kind), minlength=size)
+        ids = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals[ids])], ["id", "n"])
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    encoded = stored(texts.mapInArrow(encode, "doc_id long, ids binary"), f"{path}/encoded")
     counts = np.zeros(size, dtype=np.int64)
-    counted = plain.select("counts", "ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     for row in counted.toLocalIterator():  # at most one row for each token id
         counts[row.id] = row.n
     frequencies = slots(counts)
@@ -212,27 +177,43 @@ def write_token_blocks(documents: DataFrame, content: str, path: str, end_id: in
     sizes = spark.sparkContext.broadcast(frequencies.astype(np.uint64).tobytes())
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = _ids(row)
-                words, states, places = coder(sizes.value).compress(ids)
-                made = {k: row[k] for k in ("part", "first", "doc_ids", "counts")} | {
-                    "n_tokens": len(ids), "words": words.tobytes(), "check_states": states.astype("<u8").tobytes(),
-                    "check_places": places.tolist(), "crc32": zlib.crc32(ids.astype("<u4").tobytes()),
-                }
-                yield pa.RecordBatch.from_pylist([made], schema=schema)
+        part, first, doc_ids, found, n = 0, 0, [], [], 0
+
+        def block() -> pa.RecordBatch:
+            ids = np.frombuffer(b"".join(found), dtype=kind)
+            words, states, places = coder(sizes.value).compress(ids)
+            made = {
+                "part": part, "first": first, "doc_ids": doc_ids, "counts": [len(f) // width for f in found],
+                "n_tokens": len(ids), "words": words.tobytes(), "check_states": states.astype("<u8").tobytes(),
+                "check_places": places.tolist(), "crc32": zlib.crc32(ids.astype("<u4").tobytes()),
+            }
+            return pa.RecordBatch.from_pylist([made], schema=schema)
+
+        for rows in (b.slice(k, 256).to_pydict() for b in batches for k in range(0, len(b), 256)):
+            for part, doc_id, ids in zip(rows["part"], rows["doc_id"], rows["ids"], strict=True):
+                doc_ids.append(doc_id)
+                found.append(ids)
+                n += len(ids) // width
+                if n >= BLOCK_TOKENS:
+                    yield block()
+                    first, doc_ids, found, n = first + n, [], [], 0
+        if found:
+            yield block()
 
     kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64())}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split(" ") for c in BLOCKS.split(", "))])
-    plain.mapInArrow(compress, BLOCKS).write.parquet(f"{path}/blocks")
+    ordered = encoded.repartitionByRange("doc_id").select(F.spark_partition_id().alias("part"), "doc_id", "ids")
+    ordered.sortWithinPartitions("doc_id", "ids").mapInArrow(compress, BLOCKS).write.parquet(f"{path}/blocks")
 
 
-def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
+def read_token_blocks(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """One row per document of the file set: doc_id, start, n_tokens and its ids.
 
-    start counts the tokens of all documents before it. A block whose ids
+    With ``checksums`` there is ids_crc32 in place of the ids, the checksum of
+    them as little-endian 32-bit integers. start counts the tokens of all documents before it. A block whose ids
     don't have the checksum written with them raises an error.
     """
+    name = "ids_crc32" if checksums else "ids"
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     frequencies = spark.read.parquet(f"{path}/frequencies").first()["slots"]
     sizes = spark.sparkContext.broadcast(np.array(frequencies, dtype=np.uint64).tobytes())
@@ -250,31 +231,26 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                 if zlib.crc32(ids.tobytes()) != row["crc32"]:
                     raise ValueError(f"damaged block at token {row['first']} of part {row['part']}")
                 ends = np.cumsum(row["counts"], dtype=np.int64)
+                if checksums:
+                    content = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends - row["counts"], ends, strict=True)], pa.int64())
+                else:
+                    content = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([row["part"]] * len(ends), pa.int32()),
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(row["first"] + ends - row["counts"]),
                         pa.array(row["counts"], pa.int64()),
-                        pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(ids.astype(np.int32))),
+                        content,
                     ],
-                    ["part", "doc_id", "start", "n_tokens", "ids"],
+                    ["part", "doc_id", "start", "n_tokens", name],
                 )
 
-    documents = blocks.mapInArrow(expand, "part int, doc_id long, start long, n_tokens long, ids array<int>")
+    documents = blocks.mapInArrow(expand, f"part int, doc_id long, start long, n_tokens long, {name} {'long' if checksums else 'array<int>'}")
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row for each task that wrote
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
     return documents.join(F.broadcast(offsets), "part").select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"
+        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", name
     )
 
-
-def token_checksums(tokens: DataFrame) -> DataFrame:
-    """``tokens`` with ids_crc32, the checksum of their ids as little-endian 32-bit integers, in place of the ids."""
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: zlib.crc32(np.asarray(i, dtype="<u4").tobytes()))
-
-    return tokens.withColumn("ids_crc32", checksum("ids")).drop("ids")

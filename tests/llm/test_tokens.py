@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from meterlens.llm import bpe, queries
 from meterlens.llm.piece_counts import PieceCounter, piece_counts
-from meterlens.llm.token_blocks import Coder, read_token_blocks, slots, token_checksums, write_token_blocks
+from meterlens.llm.token_blocks import Coder, read_token_blocks, slots, write_token_blocks
 from meterlens.llm.vocabulary import WORDS, tokenizer_file
 
 ODD = [None, "", " ", "a  b", "a \n b", "x\n \ny ", " \n ", "<|endoftext|> a<|endoftext|>", "It's 漢字 ÀÉ\x1cz\x85", "x" * 50_000, "é" * 301]
@@ -83,13 +83,13 @@ def test_token_files_hold_all_documents_in_order(spark, scratch):
     rows = [(1000 - 3 * i, t, i) for i, t in enumerate(texts)] + [(None, "no id", 0), (1000, "again", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, part long").repartition(5)
     write_token_blocks(docs, tokenizer_file("word_bpe_49k.json"), f"{scratch}/tokens")
-    tokens = read_token_blocks(spark, f"{scratch}/tokens")
-    found = sorted(token_checksums(tokens).collect(), key=lambda r: r.start)
+    read = {r.start: r.ids for r in read_token_blocks(spark, f"{scratch}/tokens").collect()}
+    found = sorted(read_token_blocks(spark, f"{scratch}/tokens", checksums=True).collect(), key=lambda r: r.start)
     place = 0
     for row, (doc_id, text, _) in zip(found, sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or "")), strict=True):
         ids = own.encode(text or "", add_special_tokens=False).ids + [1]
         assert (row.doc_id, row.start, row.n_tokens) == (doc_id, place, len(ids))
-        assert row.ids_crc32 == zlib.crc32(np.array(ids, dtype="<u4").tobytes())
+        assert row.ids_crc32 == zlib.crc32(np.array(ids, dtype="<u4").tobytes()) and read[place] == ids
         place += len(ids)
 
 
