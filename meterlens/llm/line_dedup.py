@@ -1,6 +1,7 @@
 """Lines that repeat, exactly or but for a few characters, across and within documents.
 
-Exact repeats are found by hash. For lines that differ in at most EDITS
+Exact repeats of any line that isn't blank are found by hash. For lines of
+LEAST_CHARS or more that differ in at most EDITS
 characters, each distinct line is split into EDITS + 1 segments, one of which
 such a line must contain unchanged, shifted by no more than the differences
 allow. Segments are indexed together with the line's length and looked up with
@@ -113,8 +114,8 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
 
     A line goes if an earlier document, or the same one further up, has a line
     that is equal or at most EDITS characters apart; documents are ordered by
-    doc_id, those without one first. Lines of under LEAST_CHARS characters
-    stay. A null text stays null and has no lines. Rows equal in id and text
+    doc_id, those without one first. Lines of under LEAST_CHARS characters only
+    go if they are equal, and blank lines stay. A null text stays null and has no lines. Rows equal in id and text
     count as one document and keep the same lines. n_lines and n_removed
     replace columns of those names; all other columns and rows stay.
     """
@@ -122,7 +123,7 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     folder = run_folder(spark, "line_dedup")
     row = F.xxhash64(documents["doc_id"], documents["text"]).alias("row")
     lines = documents.select("doc_id", row, F.posexplode(F.split("text", "\n")).alias("no", "line"))
-    placed = lines.where(F.length("line") >= LEAST_CHARS).select("doc_id", "row", "no", F.xxhash64("line").alias("hash"))
+    placed = lines.where(F.col("line").rlike("\\S")).select("doc_id", "row", "no", F.xxhash64("line").alias("hash"))
     firsts = stored(placed.groupBy("hash").agg(F.min(F.struct("doc_id", "row", "no")).alias("first")), f"{folder}/lines")
     copies = placed.join(firsts, "hash").where((F.col("row") != F.col("first.row")) | (F.col("no") != F.col("first.no")))
     texts = documents.select(row, "text").repartition("row").dropDuplicates(["row"])  # one shuffle serves all uses
@@ -141,11 +142,11 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
 
 
 def _near_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(row, no) of distinct lines that have an earlier one within EDITS characters."""
+    """(row, no) of distinct lines that have an earlier one within EDITS characters, both of LEAST_CHARS or more."""
     by_row = firsts.groupBy("first.row").agg(F.collect_list("first.no").alias("own"))
     line = F.col("line")
     distinct = texts.join(by_row, "row").select("own", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-    distinct = distinct.where(F.array_contains("own", F.col("no"))).select("line", F.length("line").alias("length"))
+    distinct = distinct.where((F.length("line") >= LEAST_CHARS) & F.array_contains("own", F.col("no"))).select("line", F.length("line").alias("length"))
     keyed = lambda keys: distinct.select(F.xxhash64("line").alias("hash"), F.explode(F.array(*keys)).alias("key"))
     index = keyed(index_keys(line, F.col("length")))
     other = index.withColumnRenamed("hash", "other")

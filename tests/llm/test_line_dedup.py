@@ -47,14 +47,15 @@ def test_lines_match_comparison_of_all_lines(spark):
     for doc_id in range(60):
         lines = [edited(draw, draw.choice(bases), draw.choice([0, 0, 1, 2, 3, 4]), letters) for _ in range(draw.randint(1, 6))]
         docs.append((doc_id, "\n".join(lines)))
+    docs += [(60, "short\n\n \nshort"), (61, "\n \nshort\nshorter")]
     earlier, expected = [], {}
     for doc_id, text in docs:
         kept = []
         for line in text.split("\n"):
-            if len(line) < LEAST_CHARS or not any(distance(line, e) <= EDITS for e in earlier):
+            near = len(line) >= LEAST_CHARS and any(len(e) >= LEAST_CHARS and distance(line, e) <= EDITS for e in earlier)
+            if not line.strip() or not (near or line in earlier):
                 kept.append(line)
-            if len(line) >= LEAST_CHARS:
-                earlier.append(line)
+            earlier.append(line)
         expected[doc_id] = "\n".join(kept)
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
     found = {r.doc_id: r.text for r in dedup_lines(df).collect()}
@@ -69,7 +70,7 @@ def test_odd_rows(spark):
     assert found.columns == ["row", "doc_id", "text", "no", "n_lines", "n_removed"]
     texts = sorted(((r.doc_id or 0, r.text, r.n_lines, r.n_removed) for r in found.collect()), key=str)
     assert texts == sorted([
-        (0, line, 1, 0), (1, None, 0, 0), (2, f"{other}\nshort\nshort", 4, 1), (3, "", 1, 0), (4, "", 2, 1),
+        (0, line, 1, 0), (1, None, 0, 0), (2, f"{other}\nshort", 4, 2), (3, "", 1, 0), (4, "", 2, 1),
         (5, "", 1, 1), (5, "", 1, 1), (6, "x" * 40_000, 1, 0),
     ], key=str)
     assert dedup_lines(docs.limit(0)).count() == 0
