@@ -4,8 +4,10 @@ Documents and items are compared by 128-bit SimHash fingerprints of windows of
 words. A document's windows begin at every STRIDE-th word; an item's at every
 word, so one window of a copy always has exactly the words of one of the
 item's. Window sizes follow the items' lengths. A fingerprint is indexed by
-eight blocks of 16 bits: one that differs in seven bits or fewer agrees in a
-block, whatever bits differ. What is near enough is compared on its shingles.
+eight blocks of 16 bits, and each block is also looked up with one or two bits
+changed: five blocks with up to two and three with one. Fingerprints that
+differ by more in every block are 5 * 3 + 3 * 2 = 21 bits apart at least, so all
+within RADIUS are found. What is near enough is compared on its shingles.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ LEAST_WORDS = SIZES[0] + STRIDE - 1
 RADIUS = 20  # of 128 bits; one other word in 24 changes about 12, other words throughout about half
 SIMILARITY = 0.75
 SLICE_BYTES = 500_000
+COMPARED = 4_000_000  # about as many fingerprints are compared at once
+BLOCKS = 8
+CHANGED = [(RADIUS + 1 - BLOCKS + k) // BLOCKS for k in range(BLOCKS)]  # bits by which a block may differ
 
 
 def word_bits(words: np.ndarray, step: int) -> np.ndarray:
@@ -46,6 +51,15 @@ def fingerprints(bits: np.ndarray, steps: int, size: int) -> np.ndarray:
     return np.packbits(total > size // 2, axis=1).view(np.uint64)
 
 
+def alike(used: np.ndarray, changed: int) -> tuple[np.ndarray, np.ndarray]:
+    """(values, ends): for each 16-bit value v the ``used`` ones at most ``changed`` bits from it, values[ends[v]:ends[v + 1]]."""
+    numbers = np.arange(2**16)
+    near = (used[:, None] ^ numbers[np.bitwise_count(numbers) <= changed]).astype(np.uint16)
+    order = np.argsort(near, axis=None, kind="stable")
+    values = used.astype(np.uint16)[order // near.shape[1]]
+    return values, np.append(0, np.cumsum(np.bincount(near.ravel(), minlength=2**16)))
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two lists of shingles, each weighted by how often it occurs."""
     values, inverse = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -67,26 +81,33 @@ class Items:
                 size = max(s for s in SIZES if s <= len(own) - STRIDE + 1)
                 prints = fingerprints(word_bits(own, 1), size, size)
                 found.setdefault(size, []).append((np.full(len(prints), k), np.arange(len(prints)), prints))
-        self.by_size, self.used = {}, {}
+        self.by_size, self.alike = {}, {}
         for size, parts in found.items():
             item, place, prints = (np.concatenate(c) for c in zip(*parts, strict=True))
             orders = [np.argsort(block, kind="stable") for block in prints.view(np.uint16).T]
             counts = [np.bincount(block, minlength=2**16) for block in prints.view(np.uint16).T]
             self.by_size[size] = item, place, prints, orders, [np.append(0, np.cumsum(c)) for c in counts]
-            self.used[size] = [c > 0 for c in counts]
+            self.alike[size] = [alike(np.flatnonzero(c), changed) for c, changed in zip(counts, CHANGED, strict=True)]
 
     def near(self, bits: np.ndarray, size: int) -> set[tuple[int, int]]:
         """(item, first word) of the stretches whose fingerprints are near to one of the item's."""
         item, place, prints, orders, ends = self.by_size[size]
         own = fingerprints(bits, size // STRIDE, size)
+        left, left_prints = own[:, 0].copy(), prints[:, 0].copy()
         found = set()
-        for k, block in enumerate(own.view(np.uint16).T):
-            hit = np.flatnonzero(self.used[size][k][block])
-            window, entry = entries(hit, ends[k][block[hit]], ends[k][block[hit].astype(np.int64) + 1])
-            entry = orders[k][entry]
-            apart = np.bitwise_count(own[window] ^ prints[entry]).sum(axis=1)
-            window, entry = window[apart <= RADIUS], entry[apart <= RADIUS]
-            found.update(zip(item[entry].tolist(), (window * STRIDE - place[entry]).tolist(), strict=True))
+        step = COMPARED // (137 * (1 + len(item) // 2**16)) + 1  # 137 values are at most two bits from a block
+        for first in range(0, len(own), step):
+            for k, block in enumerate(own[first : first + step].view(np.uint16).T.astype(np.int64)):
+                values, bounds = self.alike[size][k]
+                window, value = entries(np.arange(first, first + len(block)), bounds[block], bounds[block + 1])
+                value = values[value].astype(np.int64)
+                window, entry = entries(window, ends[k][value], ends[k][value + 1])
+                entry = orders[k][entry]
+                half = np.bitwise_count(left[window] ^ left_prints[entry]) <= RADIUS  # leaves few to compare as a whole
+                window, entry = window[half], entry[half]
+                apart = np.bitwise_count(own[window] ^ prints[entry]).sum(axis=1)
+                window, entry = window[apart <= RADIUS], entry[apart <= RADIUS]
+                found.update(zip(item[entry].tolist(), (window * STRIDE - place[entry]).tolist(), strict=True))
         return found
 
 
@@ -127,9 +148,9 @@ def _search(shared, least: float):
                     a = max(start, 0)
                     doc = int(np.searchsorted(offsets, min(a + len(items.words[k]) // 2, len(words) - 1), side="right")) - 1
                     a, b = max(a, offsets[doc]), min(start + len(items.words[k]), offsets[doc + 1])
-                    alike = similarity(shingles[k], runs[a : max(a, b - 4)])
-                    if alike >= least:
-                        best[doc, k] = max(best.get((doc, k), (0.0, 0)), (alike, int(offsets[doc] - a)))
+                    share = similarity(shingles[k], runs[a : max(a, b - 4)])
+                    if share >= least:
+                        best[doc, k] = max(best.get((doc, k), (0.0, 0)), (share, int(offsets[doc] - a)))
                 rows = [(first + d, items.ids[k], s, -a) for (d, k), (s, a) in best.items()]
                 ids = batch.column(0).take(pa.array([r[0] for r in rows], pa.int64()))
                 rest = [pa.array([r[c] for r in rows], t) for c, t in ((1, pa.int64()), (2, pa.float64()), (3, pa.int64()))]

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from meterlens.llm.decontamination import benchmark_passages
+import numpy as np
+
+from meterlens.llm.decontamination import RADIUS, STRIDE, Items, benchmark_passages, fingerprints, word_bits
+from meterlens.llm.shingles import word_hashes
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -29,3 +32,16 @@ def test_items_inside_documents(spark):
     assert found[1, 7] == 1.0 and 0.75 <= found[2, 7] < 1
     assert benchmark_passages(documents.limit(0), benchmark).count() == 0
     assert benchmark_passages(documents, benchmark.limit(0)).count() == 0
+
+
+def test_all_fingerprints_within_the_radius_are_found():
+    own, size = random.Random(1), 96
+    items = [words(k, 99) for k in range(100, 140)]
+    copies = [[own.choice(words(k, 9)) if own.random() < 0.1 else word for word in item] for k, item in enumerate(items * 10)]
+    index = Items([(k, " ".join(item)) for k, item in enumerate(items)])
+    bits = word_bits(word_hashes([" ".join(sum(copies, [])).encode()])[0], STRIDE)
+    item, place, prints, *_ = index.by_size[size]
+    apart = np.bitwise_count(fingerprints(bits, size // STRIDE, size)[:, None] ^ prints).sum(axis=2)
+    window, entry = np.nonzero(apart <= RADIUS)
+    assert index.near(bits, size) == set(zip(item[entry].tolist(), (window * STRIDE - place[entry]).tolist(), strict=True))
+    assert (apart[window, entry] > 15).any()
