@@ -7,7 +7,8 @@ item's. Window sizes follow the items' lengths. A fingerprint is indexed by
 eight blocks of 16 bits, and each block is also looked up with one or two bits
 changed: five blocks with up to two and three with one. Fingerprints that
 differ by more in every block are 5 * 3 + 3 * 2 = 21 bits apart at least, so all
-within RADIUS are found. What is near enough is compared on its shingles.
+within RADIUS are found. What is near enough is compared on its shingles. Items of
+fewer than LEAST_WORDS words are found by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -81,6 +82,12 @@ class Items:
                 size = max(s for s in SIZES if s <= len(own) - STRIDE + 1)
                 prints = fingerprints(word_bits(own, 1), size, size)
                 found.setdefault(size, []).append((np.full(len(prints), k), np.arange(len(prints)), prints))
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # by number of words: sorted hashes and their items
+        for size in range(1, LEAST_WORDS):
+            if short := [k for k, own in enumerate(self.words) if len(own) == size]:
+                hashes = np.array([shingle_hashes(self.words[k], np.array([0, size]), size)[0][0] for k in short])
+                order = np.argsort(hashes)
+                self.short[size] = hashes[order], np.array(short)[order]
         self.by_size, self.alike = {}, {}
         for size, parts in found.items():
             item, place, prints = (np.concatenate(c) for c in zip(*parts, strict=True))
@@ -111,13 +118,22 @@ class Items:
         return found
 
 
+    def exact(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first word in the text) of all copies of short items."""
+        for size, (hashes, items) in self.short.items():
+            runs, ends = shingle_hashes(words, offsets, size)
+            place, entry = entries(np.arange(len(runs)), np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, side="right"))
+            text = np.searchsorted(ends, place, side="right") - 1
+            yield from zip(text.tolist(), items[entry].tolist(), (place - ends[text]).tolist(), strict=True)
+
+
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """doc_id, item_id, similarity and first_word for each item of ``benchmark(item_id, text)`` found in a document.
 
     An item is found if some stretch of the document with as many words as the
     item has a weighted similarity of ``least`` or more on 5-word shingles; the
-    most similar stretch is returned. Items of fewer than seven words are too
-    common to tell and are not searched for. Null texts hold nothing, rows that
+    most similar stretch is returned. Items of fewer than seven words are only
+    found where all their words are the same. Null texts hold nothing, rows that
     repeat an id are looked at one by one, other columns don't matter.
     """
     spark = documents.sparkSession
@@ -151,6 +167,8 @@ def _search(shared, least: float):
                     share = similarity(shingles[k], runs[a : max(a, b - 4)])
                     if share >= least:
                         best[doc, k] = max(best.get((doc, k), (0.0, 0)), (share, int(offsets[doc] - a)))
+                for doc, k, a in items.exact(words, offsets):
+                    best[doc, k] = max(best.get((doc, k), (0.0, 0)), (1.0, -a))
                 rows = [(first + d, items.ids[k], s, -a) for (d, k), (s, a) in best.items()]
                 ids = batch.column(0).take(pa.array([r[0] for r in rows], pa.int64()))
                 rest = [pa.array([r[c] for r in rows], t) for c, t in ((1, pa.int64()), (2, pa.float64()), (3, pa.int64()))]

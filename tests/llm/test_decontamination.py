@@ -45,3 +45,11 @@ def test_all_fingerprints_within_the_radius_are_found():
     window, entry = np.nonzero(apart <= RADIUS)
     assert index.near(bits, size) == set(zip(item[entry].tolist(), (window * STRIDE - place[entry]).tolist(), strict=True))
     assert (apart[window, entry] > 15).any()
+
+
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["well then What is  a meter made of", "what is a", "is a meter what is", "what is a meter", "of what"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is a meter"), (2, "a meter made of"), (3, "what")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word) for r in benchmark_passages(documents, benchmark).collect()}
+    assert found == {(0, 1, 2), (0, 2, 4), (0, 3, 2), (1, 3, 0), (2, 3, 3), (3, 1, 0), (3, 3, 0), (4, 3, 1)}
