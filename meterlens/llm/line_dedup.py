@@ -12,11 +12,11 @@ number. All of it is DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from meterlens.llm.columns import let
 from meterlens.llm.stored import stored
 from meterlens.workspace import run_folder
 
@@ -72,11 +72,6 @@ def near(a: Column, b: Column) -> Column:
     return let(rest, lambda r: edits_reach(r["a"], F.slice(r["b"], 1, AHEAD), None) & edits_reach(r["a"], r["b"], F.size(r["a"]) - F.size(r["b"])))
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def edits_reach(a: Column, b: Column, longer: Column | None) -> Column:
     """Whether EDITS edits turn the characters ``b`` into ``a``, which has ``longer`` more; None: into some start of it.
 

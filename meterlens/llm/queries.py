@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meterlens.llm import bpe
 from meterlens.llm.decontamination import benchmark_passages
+from meterlens.llm.exact_search import quantised, top_products
 from meterlens.llm.language_id import identify_languages, train
 from meterlens.llm.licenses import license_notices
 from meterlens.llm.line_dedup import dedup_lines
@@ -78,3 +79,9 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings that point the same way, with the one to keep of each."""
     return vector_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the greatest products with each fiftieth one, components taken as 256ths."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", quantised("embedding").alias("vector"))
+    return top_products(vectors, F.col("vec_id") % 50 == 0)
