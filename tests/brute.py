@@ -83,12 +83,12 @@ def pd_int(text):
     return value, True
 
 
-def _records(lines, columns):
-    """(ok, records) of one file's lines: ok is False if any line is malformed."""
+def _records(lines, columns, header=None):
+    """(ok, records) of one file's lines without headers: ok is False if any line is malformed."""
     out = []
     for line_number, line in sorted(lines):
         text = clean(line_number, line)
-        if text == "":
+        if text in ("", header):
             continue
         fields = split(text)
         if fields is None or len(fields) != len(columns):
@@ -97,8 +97,11 @@ def _records(lines, columns):
     return True, out
 
 
-def sequential_load(raw):
-    """Load files one by one in name order, as the bulk load must behave."""
+def sequential_load(raw, stored_ids=(), exports=False):
+    """Load files one by one in name order, as the bulk load must behave.
+
+    ``stored_ids`` are imports known before; ``exports`` loads exported usage files too.
+    """
     files = {}
     for file_name, line_number, line in raw:
         files.setdefault(file_name, []).append((line_number, line))
@@ -115,7 +118,7 @@ def sequential_load(raw):
                 ok = False
             elif not UUID.match(r["id"]) or not UUID.match(r["account_id"]):
                 ok = False
-            elif r["id"].lower() in seen or r["id"].lower() in imports:
+            elif r["id"].lower() in {*seen, *imports} or r["id"].lower() in stored_ids:
                 ok = False
             else:
                 seen.add(r["id"].lower())
@@ -129,8 +132,9 @@ def sequential_load(raw):
         "rd_date", "rd_item_type", "rd_item_description", "rd_share_description", "rd_usage_period",
         "rd_allowance", "rd_used", "pd_used_in_bytes", "pd_used",
     ]
-    for name in sorted(f for f in files if f.startswith("copy/usage/")):
-        ok, recs = _records(files[name], columns)
+    folders = ("copy/usage/", "export/usage/") if exports else ("copy/usage/",)
+    for name in sorted(f for f in files if f.startswith(folders)):
+        ok, recs = _records(files[name], columns, ",".join(columns) if name.startswith("export/") else None)
         loaded = []
         for line_number, r in recs:
             if not ok:
@@ -139,7 +143,7 @@ def sequential_load(raw):
             i, good_i = pd_int(r["pd_used"])
             if any(r[c] is None for c in columns[:12]) or not UUID.match(r["general_id"]):
                 ok = False
-            elif not (good_b and good_i) or r["general_id"].lower() not in imports:
+            elif not (good_b and good_i) or r["general_id"].lower() not in {*imports, *stored_ids}:
                 ok = False
             else:
                 loaded.append((name, line_number, r["general_id"].lower(), *[r[c] for c in columns[1:12]], b, i))
