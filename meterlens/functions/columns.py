@@ -55,10 +55,15 @@ def parse_amount(text: str | Column) -> Column:
     return digits.try_cast(AMOUNT_TYPE)
 
 
+def allowance_amount(text: str | Column) -> Column:
+    """The N of an allowance text '<N> GB' as a DECIMAL(38,9); null for anything else."""
+    digits = F.regexp_extract(_col(text), r"^\s*(" + UNSIGNED_DECIMAL + r") GB\s*\z", 1)
+    return digits.try_cast(AMOUNT_TYPE)
+
+
 def allowance_gigabytes(text: str | Column) -> Column:
     """The N of an allowance text '<N> GB' as a double; null for anything else."""
-    digits = F.regexp_extract(_col(text), r"^\s*(" + UNSIGNED_DECIMAL + r") GB\s*\z", 1)
-    return digits.try_cast(AMOUNT_TYPE).cast("double")
+    return allowance_amount(text).cast("double")
 
 
 def month_label(cycle: str | Column) -> Column:

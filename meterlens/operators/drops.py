@@ -294,3 +294,44 @@ def cycle_over_cycle_change(cycles: DataFrame) -> DataFrame:
             (F.col("gigabytes") - F.col("previous_gigabytes")).alias("change"),
         )
     )
+
+
+def low_spells(
+    cycles: DataFrame, threshold: float = THRESHOLD, min_high_cycles: int = MIN_HIGH_CYCLES, order: str = CALENDAR_ORDER
+) -> DataFrame:
+    """One row per run of low cycles that follows a high one: line_number, length and recovered.
+
+    Only lines with enough high cycles count. A spell has recovered if the
+    line has a cycle after it; otherwise its end is not known yet. Runs are
+    told apart by a running count of changes of state, over the line's window.
+    """
+    w = Window.partitionBy("line_number").orderBy(*order_columns(order))
+    changed = (~F.col("previous_state").eqNullSafe(F.col("state"))).cast("int")
+    flagged = qualifying_flags(cycles, threshold, min_high_cycles, order).withColumn("run", F.sum(changed).over(w))
+    runs = flagged.where(F.col("state") == -1).groupBy("line_number", "run").agg(
+        F.count(F.lit(1)).alias("length"),
+        F.count_if(F.col("previous_state") == 1).alias("after_high"),
+        F.count_if(F.col("next_state").isNull()).alias("last"),
+    )
+    return runs.where("after_high = 1").select("line_number", "length", (F.col("last") == 0).alias("recovered"))
+
+
+def spell_survival(spells: DataFrame) -> DataFrame:
+    """Share of spells still going on after each number of cycles (Kaplan-Meier), for every length up to the longest.
+
+    Spells are first counted per length, so the running sums and products
+    see one row per length only.
+    """
+    ended = spells.groupBy("length").agg(
+        F.count_if("recovered").alias("recovered"), F.count_if(~F.col("recovered")).alias("censored")
+    )
+    lengths = spells.agg(F.max("length").alias("longest")).where("longest IS NOT NULL").select(
+        F.explode(F.sequence(F.lit(1).cast("long"), "longest")).alias("length")
+    )
+    counts = lengths.join(ended, "length", "left").select(
+        "length", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("recovered", "censored"))
+    )
+    from_here = Window.orderBy("length").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = counts.withColumn("at_risk", F.sum(F.col("recovered") + F.col("censored")).over(from_here))
+    survival = F.product(1 - F.col("recovered") / F.col("at_risk")).over(Window.orderBy("length"))
+    return at_risk.select(F.col("length").cast("int").alias("cycles_below"), "at_risk", "recovered", "censored", survival.alias("survival"))

@@ -283,3 +283,33 @@ def line_model_history(attributes: DataFrame, updates: DataFrame) -> DataFrame:
         "model",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def retention_cohorts(usage: DataFrame) -> DataFrame:
+    """Lines grouped by their first billed month, and how many of them are billed in each later month.
+
+    A line's months are gathered as a set of month numbers, which each task
+    does for its own rows first, so repeated items never leave it. Every month
+    up to the last one of any line gets a row, months without lines included.
+    """
+    date = cycle_date("rd_bill_cycle_date")
+    month = F.year(date) * 12 + F.month(date) - 1
+    billed = usage.where(F.col("rd_wireless_number").isNotNull() & date.isNotNull())
+    lines = billed.groupBy("rd_wireless_number").agg(F.collect_set(month).alias("months"))
+    active = lines.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("lines"))
+    cohorts = counts.groupBy("cohort").agg(
+        F.max_by("lines", -F.col("month")).alias("cohort_lines"),
+        F.map_from_entries(F.collect_list(F.struct("month", "lines"))).alias("active"),
+        F.max("month").alias("last"),
+    )
+    last = F.max("last").over(Window.partitionBy())  # one row per cohort
+    grid = cohorts.withColumn("last", last).select("*", F.explode(F.sequence("cohort", "last")).alias("month"))
+    active_lines = F.coalesce(F.col("active")[F.col("month")], F.lit(0))
+    return grid.select(
+        F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("month_offset"),
+        "cohort_lines",
+        active_lines.alias("active_lines"),
+        (active_lines / F.col("cohort_lines")).alias("retention"),
+    )

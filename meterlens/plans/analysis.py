@@ -206,3 +206,8 @@ def cycle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cycle_over_cycle_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage change from each dated cycle to the next, per line."""
     return drops.cycle_over_cycle_change(_cycles(spark, tables_dir))
+
+
+def drop_duration_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long lines stay below 10 GB once they drop, allowing for spells that had not ended."""
+    return drops.spell_survival(drops.low_spells(_cycles(spark, tables_dir)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import lines, summaries
+from meterlens.operators import allowances, lines, summaries
 from meterlens.functions.columns import parse_amount
 from meterlens.operators.cycles import PLAN_ITEM, cycle_usage, exact_sum
 from meterlens.operators.drops import drop_persistence, persistence_totals
@@ -191,3 +191,18 @@ def approx_usage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines holding at least 1% of all bill items."""
     return summaries.approx_top_lines(_usage(spark, tables_dir))
+
+
+def line_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone lines by first billed month, and how many of them are still billed in each later month."""
+    return lines.retention_cohorts(_usage(spark, tables_dir))
+
+
+def pooled_allowance_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan usage of pooled accounts against the sum of their lines' allowances, per cycle."""
+    return allowances.pooled_allowance_use(_usage(spark, tables_dir))
+
+
+def plan_size_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycles over, gigabytes over and gigabytes unused for every line under every offered plan size."""
+    return allowances.plan_size_what_if(_usage(spark, tables_dir))

@@ -13,10 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import integrity
+from meterlens.operators import integrity, repair
 from meterlens.operators.cycles import PLAN_ITEM
 from meterlens.sources.tables import read_table
-from meterlens.tables import BILL_IMPORTS
+from meterlens.tables import BILL_IMPORTS, USAGE_ITEMS
 from meterlens.workspace import run_folder
 
 
@@ -113,6 +113,22 @@ def assign_import_ids(spark: SparkSession, imports: DataFrame, out_dir: str | No
     return spark.read.parquet(f"{folder}/bill_imports")
 
 
+def usage_repair_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the usage items repaired and without repeated rows.
+
+    Beside the table stand ``repairs``, each changed value with its old and
+    new text, and ``unreadable``, the plan items that no rule could mend.
+    """
+    folder = out_dir or run_folder(spark, "usage_repair")
+    usage = read_table(spark, tables_dir, "usage_items")
+    repair.repair_usage(usage).write.mode("overwrite").parquet(f"{folder}/usage_items")
+    repaired = spark.read.schema(USAGE_ITEMS).parquet(f"{folder}/usage_items")
+    outputs = [(repair.repairs(usage), f"{folder}/repairs"), (repair.unreadable_items(repaired), f"{folder}/unreadable")]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda out: out[0].write.mode("overwrite").parquet(out[1]), outputs))
+    return repaired
+
+
 CHECKS = (
     "duplicate_import_ids",
     "duplicate_line_numbers",
