@@ -67,6 +67,29 @@ def cycle_usage(usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:
     )
 
 
+# Usage of a cycle as far as some of its items go: item count, count of
+# readable amounts and their exact sum, null if it is too large.
+CYCLE_SUMS = "line_number string, cycle string, items long, readable long, amount decimal(38,9)"
+
+
+def cycle_sums(usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:
+    """Plan items of one load as partial sums, which ``added_cycle_usage`` puts together with those of others."""
+    return plan_items(usage, item).groupBy("line_number", "cycle").agg(
+        F.count(F.lit(1)).alias("items"), F.count("amount").alias("readable"), F.try_sum("amount").alias("amount")
+    )
+
+
+def added_cycle_usage(sums: DataFrame) -> DataFrame:
+    """``cycle_usage`` of all items that went into the partial sums."""
+    too_large = F.bool_or(F.col("amount").isNull() & (F.col("readable") > 0))
+    added = sums.groupBy("line_number", "cycle").agg(
+        F.sum("items").alias("items"), F.when(~too_large, exact_sum("amount")).alias("gigabytes")
+    )
+    return added.select(
+        "line_number", "cycle", "items", month_index("cycle").alias("month_index"), cycle_date("cycle").alias("cycle_date"), "gigabytes"
+    )
+
+
 def month_index_table(usage: DataFrame) -> DataFrame:
     """Month label and month number of every distinct cycle text."""
     cycles = usage.select(F.col("rd_bill_cycle_date").alias("cycle")).distinct()

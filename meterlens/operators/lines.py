@@ -275,7 +275,8 @@ def line_model_history(attributes: DataFrame, updates: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("wireless_number").orderBy("at", "kind_order")
     events = base.unionByName(changes).withColumn("valid_to", F.lead("at").over(w))
-    return events.where(~F.col("is_delete")).select(
+    replaced = (F.col("kind_order") == 0) & F.col("at").eqNullSafe(F.col("valid_to"))  # by an update at the same time
+    return events.where(~F.col("is_delete") & ~replaced).select(
         "wireless_number",
         F.col("at").alias("valid_from"),
         "valid_to",

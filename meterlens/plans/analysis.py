@@ -185,7 +185,7 @@ def drop_persistence_by_quarter(spark: SparkSession, tables_dir: str) -> DataFra
         .agg(
             F.count(F.lit(1)).alias("dropped"),
             F.count_if("is_sustained").alias("underneath"),
-            F.count_distinct("line_number").alias("lines"),
+            F.count_distinct(F.struct("line_number")).alias("lines"),  # the null line counts as one
         )
     )
     return per_quarter.select(

@@ -1,7 +1,7 @@
 -- drops of qualifying lines per calendar quarter of the drop cycle
 WITH @cycles@, @persistence@
 SELECT CAST(date_trunc('quarter', n.cycle_date) AS DATE) AS quarter,
-       CAST(count(DISTINCT n.line_number) AS BIGINT) AS lines,
+       CAST(count(DISTINCT coalesce('line ' || n.line_number, 'none')) AS BIGINT) AS lines,
        CAST(count(*) AS BIGINT) AS dropped,
        CAST(count(*) FILTER (WHERE n.next_state = -1) AS BIGINT) AS underneath,
        CAST(count(*) FILTER (WHERE n.next_state = -1) AS DOUBLE) / count(*) AS rate

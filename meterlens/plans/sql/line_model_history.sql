@@ -15,4 +15,4 @@ win AS (
   SELECT *, lead(event_time) OVER (PARTITION BY wireless_number ORDER BY event_time, k) AS valid_to FROM events
 )
 SELECT wireless_number, event_time AS valid_from, valid_to, created_at, model, valid_to IS NULL AS is_current
-FROM spans WHERE NOT is_delete
+FROM spans WHERE NOT is_delete AND NOT (k = 0 AND valid_to IS NOT DISTINCT FROM event_time)

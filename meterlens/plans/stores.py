@@ -2,9 +2,7 @@
 
 Usage items are stored once with the typed amount and billing month, so
 later jobs prune by month and skip re-parsing text. Cycle usage is stored
-with its exact decimal sum, so a new batch of items merges into it: only the
-billing months that the batch touches are read and rewritten, as new versions
-that are committed together; every other month's files stay as they are.
+as exact decimal sums per batch of items, which are added up when read.
 """
 
 from __future__ import annotations
@@ -14,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlens.functions.columns import cycle_date, month_index, parse_amount
-from meterlens.operators.cycles import PLAN_ITEM
+from meterlens.operators.cycles import CYCLE_SUMS, added_cycle_usage, cycle_sums
+from meterlens.sources.batches import read_batches, write_batch
 from meterlens.sources.tables import read_table
-from meterlens.sources.versioned import parts_of, read_parts, replace_parts
 from meterlens.tables import USAGE_ITEMS
 from meterlens.workspace import run_folder
 
@@ -29,17 +27,6 @@ TYPED_USAGE = T.StructType(
     ]
 )
 
-STORED_CYCLES = T.StructType(
-    [
-        T.StructField("line_number", T.StringType()),
-        T.StructField("cycle", T.StringType()),
-        T.StructField("items", T.LongType()),
-        T.StructField("amount_sum", T.DecimalType(38, 9)),
-        T.StructField("cycle_month", T.DateType()),
-    ]
-)
-
-
 def cycle_month(cycle: str | F.Column) -> F.Column:
     """First day of the cycle's month for 'Mon d, yyyy' texts, else null."""
     return F.trunc(cycle_date(cycle), "month")
@@ -82,58 +69,13 @@ def typed_usage_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_typed_usage(spark, read_table(spark, tables_dir, "usage_items"), path)
 
 
-def cycle_partials(usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:
-    """Plan items reduced to (line, cycle) with item count and exact decimal sum."""
-    plan = usage.where(F.col("rd_item_description") == item).select(
-        F.col("rd_wireless_number").alias("line_number"),
-        F.col("rd_bill_cycle_date").alias("cycle"),
-        parse_amount("rd_used").alias("amount"),
-    )
-    sums = plan.groupBy("line_number", "cycle").agg(
-        F.count(F.lit(1)).alias("items"), F.try_sum("amount").alias("amount_sum")
-    )
-    return sums.select("line_number", "cycle", "items", "amount_sum", cycle_month("cycle").alias("cycle_month"))
-
+def merge_usage_batches(spark: SparkSession, batches: list[DataFrame], path: str) -> DataFrame:
+    """Store each batch of usage items as sums per line and cycle under ``path``; cycle usage of all of them.
 
-def combine_partials(partials: DataFrame) -> DataFrame:
-    """Add up partial rows of the same (line, cycle)."""
-    return partials.groupBy("line_number", "cycle", "cycle_month").agg(
-        F.sum("items").alias("items"), F.try_sum("amount_sum").alias("amount_sum")
-    ).select(*[f.name for f in STORED_CYCLES.fields])
-
-
-def _month_part() -> F.Column:
-    return F.coalesce(F.col("cycle_month").cast("string"), F.lit("undated"))
-
-
-def merge_cycle_partials(spark: SparkSession, path: str, partials: DataFrame, batch: int) -> None:
-    """Merge (line, cycle) partial sums into the table stored at ``path``, which the first batch creates.
-
-    Batches are numbered upwards from 0; one that was merged before changes
-    nothing. Only the months the new rows touch are read and rewritten.
+    A batch's sums stand in a folder of their own, so a later batch leaves
+    what is stored as it is, and one that is merged again replaces itself. The
+    sums of a cycle are added up when the table is read.
     """
-    incoming = partials.select(*STORED_CYCLES.fieldNames()).persist()
-    touched = parts_of(incoming, _month_part())
-    current = read_parts(spark, path, STORED_CYCLES, touched)
-    replace_parts(combine_partials(current.unionByName(incoming)), _month_part(), touched, path, batch)
-    incoming.unpersist()
-
-
-def stored_cycle_usage(spark: SparkSession, path: str) -> DataFrame:
-    """Stored cycle usage in the columns of ``cycles.cycle_usage``."""
-    return read_parts(spark, path, STORED_CYCLES).select(
-        "line_number",
-        "cycle",
-        "items",
-        month_index("cycle").alias("month_index"),
-        cycle_date("cycle").alias("cycle_date"),
-        F.col("amount_sum").cast("double").alias("gigabytes"),
-    )
-
-
-def merge_usage_batches(spark: SparkSession, first: DataFrame, later: list[DataFrame], folder: str) -> DataFrame:
-    """Store cycle usage of ``first``, merge each later batch into it, return the stored result."""
-    path = f"{folder}/cycle_usage"
-    for number, batch in enumerate([first, *later]):
-        merge_cycle_partials(spark, path, cycle_partials(batch), number)
-    return stored_cycle_usage(spark, path)
+    for number, usage in enumerate(batches):
+        write_batch(cycle_sums(usage), path, number)
+    return added_cycle_usage(read_batches(spark, path, CYCLE_SUMS))

@@ -11,6 +11,7 @@ from compare import rows
 from meterlens.functions.columns import cycle_date
 from meterlens.operators import cycles, lines
 from meterlens.plans import fleet, quality, stores
+from meterlens.sources.batches import read_batches, write_batch
 from meterlens.sources.csv import read_text_lines
 from meterlens.sources.tables import read_table
 
@@ -24,16 +25,28 @@ def test_typed_store_rerun_replaces(spark, sf0001, scratch):
     assert os.path.isdir(f"{path}/cycle_month=__HIVE_DEFAULT_PARTITION__")
 
 
-def test_merge_rewrites_only_touched_months(spark, sf001, scratch):
+def test_merged_batches_leave_stored_ones_alone(spark, sf001, scratch):
     usage = read_table(spark, sf001, "usage_items")
     early = F.coalesce(cycle_date("rd_bill_cycle_date") < F.lit("2023-01-01").cast("date"), F.lit(False))
-    path = f"{scratch}/cycles"
-    stores.merge_cycle_partials(spark, path, stores.cycle_partials(usage.where(early)), 0)
-    months = {os.path.basename(m) for m in glob.glob(f"{path}/rows/*/_part=202[12]-*")}
-    stores.merge_cycle_partials(spark, path, stores.cycle_partials(usage.where(~early)), 1)
-    assert months and all(len(glob.glob(f"{path}/rows/*/{m}")) == 1 for m in months)
-    got = stores.stored_cycle_usage(spark, path).collect()
-    assert rows(got) == rows(cycles.cycle_usage(usage).collect())
+    batches, path = [usage.where(early), usage.where(~early)], f"{scratch}/cycles"
+    stores.merge_usage_batches(spark, batches[:1], path)
+    stored = {file: os.path.getmtime(file) for file in glob.glob(f"{path}/batch=0/*.parquet")}
+    write_batch(cycles.cycle_sums(batches[1].limit(100)), path, 1)  # a run that stopped before all of it was there
+    write_batch(cycles.cycle_sums(batches[1]), path, 1)
+    assert stored and all(os.path.getmtime(file) == changed for file, changed in stored.items())
+    found = cycles.added_cycle_usage(read_batches(spark, path, cycles.CYCLE_SUMS)).collect()
+    assert rows(found) == rows(cycles.cycle_usage(usage).collect())
+
+
+def test_sums_too_large_for_a_decimal_are_null(spark, scratch):
+    # made-up amounts for the test; those of line 1 add up to more than fits
+    items = [("1", "9e28"), ("1", "9e28"), ("2", "x"), ("2", "1.5")]
+    usage = spark.createDataFrame(
+        [(None, line, "Jan 5, 2022", "Monthly Data Plan", used) for line, used in items],
+        "general_id string, rd_wireless_number string, rd_bill_cycle_date string, rd_item_description string, rd_used string",
+    )
+    merged = stores.merge_usage_batches(spark, [usage, usage.where("rd_wireless_number = '1'").limit(1)], scratch + "/large")
+    assert {r.line_number: (r.items, r.gigabytes) for r in merged.collect()} == {"1": (3, None), "2": (2, 1.5)}
 
 
 def test_register_merge_is_idempotent(spark, sf001, scratch):
@@ -137,7 +150,7 @@ def test_register_history_and_merge_by_hand(spark):
         return dt.datetime.fromisoformat(text)
 
     base = spark.createDataFrame(
-        [("N1", t("2021-01-01 00:00:00"), "A"), ("N2", t("2021-02-01 00:00:00"), "X")],
+        [("N1", t("2021-01-01 00:00:00"), "A"), ("N2", t("2021-02-01 00:00:00"), "X"), ("N4", t("2021-03-01 00:00:00"), "Old")],
         "wireless_number string, created_at timestamp_ntz, model string",
     )
     feed_rows = [
@@ -148,6 +161,7 @@ def test_register_history_and_merge_by_hand(spark):
         ("N2", "Y", t("2021-02-01 00:00:00"), t("2021-05-01 00:00:00"), "upsert"),
         ("N2", None, t("2021-02-01 00:00:00"), t("2021-05-01 00:00:00"), "delete"),
         ("N3", "Z", t("2022-01-01 00:00:00"), t("2022-01-02 00:00:00"), "upsert"),
+        ("N4", "New", t("2021-03-01 00:00:00"), t("2021-03-01 00:00:00"), "upsert"),
     ]
     feed = spark.createDataFrame(
         feed_rows, "wireless_number string, model string, created_at timestamp_ntz, updated_at timestamp_ntz, op string"
@@ -162,11 +176,13 @@ def test_register_history_and_merge_by_hand(spark):
         ("N1", t("2021-12-01 00:00:00"), None, "C", True),
         ("N2", t("2021-02-01 00:00:00"), t("2021-05-01 00:00:00"), "X", False),
         ("N3", t("2022-01-02 00:00:00"), None, "Z", True),
+        ("N4", t("2021-03-01 00:00:00"), None, "New", True),  # an update at the register row's very time replaces it
     ]
     merged = sorted(tuple(r) for r in lines.merge_line_register(base, feed).collect())
     assert merged == [
         ("N1", t("2021-03-01 00:00:00"), "C", t("2021-12-01 00:00:00")),
         ("N3", t("2022-01-01 00:00:00"), "Z", t("2022-01-02 00:00:00")),
+        ("N4", t("2021-03-01 00:00:00"), "New", t("2021-03-01 00:00:00")),
     ]
 
 
