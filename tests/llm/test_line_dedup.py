@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from meterlens.llm.line_dedup import EDITS, LEAST_CHARS, dedup_lines, near
+from meterlens.llm.line_dedup import EDITS, LEAST_CHARS, dedup_lines, near, signature
 
 
 def distance(a: str, b: str) -> int:
@@ -39,6 +39,14 @@ def test_edit_distance_within_the_band(spark):
         assert row.near == (distance(row.a, row.b) <= EDITS), (row.a, row.b)
 
 
+def test_signatures_of_near_lines_are_close(spark):
+    draw = random.Random(2)
+    bases = ["".join(draw.choice("abé ") for _ in range(draw.randint(3, 30))) for _ in range(1500)]
+    df = spark.createDataFrame([(a, edited(draw, a, EDITS, "abé ")) for a in bases], "a string, b string")
+    apart = F.bit_count(signature(F.col("a")).bitwiseXOR(signature(F.col("b"))))
+    assert df.select(F.max(apart)).first()[0] <= 4 * EDITS
+
+
 def test_lines_match_comparison_of_all_lines(spark):
     draw = random.Random(4)
     letters = "abcdé "
@@ -62,6 +70,26 @@ def test_lines_match_comparison_of_all_lines(spark):
     assert found == expected
 
 
+def check_against_all(spark, lines: list[str]) -> None:
+    """Compare the lines, one document each, with a comparison of all of them."""
+    expected = {i: any(distance(line, e) <= EDITS for e in lines[:i]) for i, line in enumerate(lines)}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.n_removed == 1 for r in dedup_lines(docs).collect()} == expected
+    assert len(set(expected.values())) == 2
+
+
+def test_crowds_of_lines_with_common_segments(spark, monkeypatch):
+    draw = random.Random(6)
+    text = lambda size, letters="abcdefgh ": "".join(draw.choice(letters) for _ in range(size))
+    before, after, whole = text(20), text(20), text(50)
+    common = [before + text(draw.randint(6, 8), "abcd") + after for _ in range(40)]  # differ in one place only
+    copies = [edited(draw, whole, draw.randint(1, 5), "abcdefgh ") for _ in range(30)]  # differ anywhere
+    lines = common + copies
+    draw.shuffle(lines)
+    monkeypatch.setattr("meterlens.llm.line_dedup.CROWD", 8)
+    check_against_all(spark, lines)
+
+
 def test_odd_rows(spark):
     line, other = "the same line in every document", "another line that stands alone"
     rows = [(2, f"{line}\n{other}\nshort\nshort"), (None, line), (1, None), (3, ""), (4, f"{line}\n"), (5, other), (5, other), (6, "x" * 40_000)]
