@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from meterlens.llm.vocabulary import WORDS, Kept, Vocabulary, pieces
 
 
+KEPT_PIECES = 300_000  # encoded words that a Python worker keeps, twice at most: about 120 MB
+
+
 class Coder(Vocabulary):
     """Encodes texts as byte-level BPE does, with special tokens recognised in the text."""
 
@@ -30,7 +33,7 @@ class Coder(Vocabulary):
         self.merged = [vocab[a + b] for a, b in parts]
         self.ranks = {vocab[a] << 32 | vocab[b]: rank for rank, (a, b) in enumerate(parts)}
         self.bytes = [vocab[c] for c, _ in sorted(self.byte_of.items(), key=lambda x: x[1])]
-        self.words = Kept(self.encode_piece)
+        self.words = Kept(self.encode_piece, KEPT_PIECES)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges to the symbols of one word.
@@ -85,8 +88,13 @@ class Coder(Vocabulary):
         return b"".join(map(self.words.__getitem__, pieces(text)))
 
     def decode(self, ids: list[int]) -> str:
-        """The text of the ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+        """The text of the ids."""
+        return decoded(self.tokens, ids)
+
+
+def decoded(tokens: list[bytes], ids: list[int]) -> str:
+    """The text of the ids; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -95,8 +103,14 @@ def coder(content: str) -> Coder:
     return Coder(content)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(content: str) -> list[bytes]:
+    """The bytes of each id, which is all that decoding needs to keep."""
+    return Vocabulary(content).tokens
+
+
 def _appended(df: DataFrame, name: str, kind: T.DataType, source: str, convert: Callable, content: str) -> DataFrame:
-    """``df`` with the column ``name`` that ``convert(coder, source column)`` gives for each batch."""
+    """``df`` with the column ``name`` that ``convert(content, source column)`` gives for each batch."""
     shared = df.sparkSession.sparkContext.broadcast(content)  # one tokenizer file
     kept = [c for c in df.columns if c != name]
     rows = df.select(F.struct(*(df[c] for c in kept)).alias("row"), df[source].alias("source"))
@@ -105,18 +119,23 @@ def _appended(df: DataFrame, name: str, kind: T.DataType, source: str, convert:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                yield pa.RecordBatch.from_arrays([part.column(0), convert(coder(shared.value), part.column(1))], ["row", "made"])
+                yield pa.RecordBatch.from_arrays([part.column(0), convert(shared.value, part.column(1))], ["row", "made"])
 
     schema = rows.select("row").schema.add("made", kind)
     return rows.mapInArrow(convert_batches, schema).select("row.*", F.col("made").alias(name))
 
 
-def _encoded(own: Coder, texts: pa.Array) -> pa.Array:
+def _encoded(content: str, texts: pa.Array) -> pa.Array:
+    own = coder(content)
     found = [own.encode(text or "") for text in texts.to_pylist()]
     offsets = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
 
 
+def _decoded(content: str, ids: pa.Array) -> pa.Array:
+    return pa.array([decoded(token_bytes(content), row or []) for row in ids.to_pylist()], pa.string())
+
+
 def encode(documents: DataFrame, content: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``documents`` with their token ids in the array column ``ids``, which replaces one of that name.
 
@@ -128,5 +147,4 @@ def encode(documents: DataFrame, content: str, text: str = "text", ids: str = "i
 
 def decode(encoded: DataFrame, content: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """``encoded`` with the text of its token ids in the column ``text``; null ids give an empty text."""
-    convert = lambda own, rows: pa.array([own.decode(r or []) for r in rows.to_pylist()], pa.string())
-    return _appended(encoded, text, T.StringType(), ids, convert, content)
+    return _appended(encoded, text, T.StringType(), ids, _decoded, content)

@@ -51,7 +51,8 @@ def letter_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     joined = "\0".join(["", *(t or "" for t in texts), ""]).encode("utf-32-le", "surrogatepass")
     wide = np.frombuffer(joined, dtype=np.uint32)
-    codes = np.where(wide < 2**16, LETTERS[wide & 0xFFFF], 0xE000 + wide % 6400).astype(np.uint16)
+    codes, far = LETTERS[wide & 0xFFFF], np.flatnonzero(wide >= 2**16)
+    codes[far] = [0xE000 + c % 6400 if chr(c).isalpha() else 32 for c in wide[far].tolist()]
     starts = np.cumsum([0, *(len(t or "") + 1 for t in texts)])
     blank = codes == 32
     keep = np.ones(len(codes), dtype=bool)

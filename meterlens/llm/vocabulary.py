@@ -69,15 +69,15 @@ class Kept(dict):
     so frequent strings stay and memory is bounded.
     """
 
-    def __init__(self, function):
+    def __init__(self, function, size: int = KEPT_WORDS):
         super().__init__()
-        self.function = function
+        self.function, self.size = function, size
         self.aside: dict = {}
 
     def __missing__(self, key: str):
         value = self.aside[key] if key in self.aside else self.function(key)
         if len(key) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
+            if len(self) >= self.size:
                 self.aside = dict(self)
                 self.clear()
             self[key] = value

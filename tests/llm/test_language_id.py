@@ -19,9 +19,9 @@ def test_unseen_texts_get_their_language(spark):
     schema = "doc_id long, text string, lang string"
     known = [(k, text("abcde" if k % 2 else "vwxyz", k), "aa" if k % 2 else "vv") for k in range(60)]
     models = train(spark.createDataFrame(known, schema))
-    unseen = [(100, text("abcde", 100), "vv"), (101, text("vwxyz", 101), None), (102, None, "aa"), (103, "12 !", "aa"), (104, "", None)]
+    unseen = [(100, text("abcde", 100), "vv"), (101, text("vwxyz", 101), None), (102, None, "aa"), (103, "12 !", "aa"), (104, "", None), (105, "😀 👍🏽", "aa")]
     found = {r.doc_id: r for r in identify_languages(spark.createDataFrame(unseen, schema), models).collect()}
-    assert {k: r.lang_pred for k, r in found.items()} == {100: "aa", 101: "vv", 102: "und", 103: "und", 104: "und"}
+    assert {k: r.lang_pred for k, r in found.items()} == {100: "aa", 101: "vv", 102: "und", 103: "und", 104: "und", 105: "und"}
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
