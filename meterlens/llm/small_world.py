@@ -7,10 +7,13 @@ all queries' best unvisited nodes in lockstep.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 LINKS, BUILD_BEAM, BATCH = 16, 48, 512
-WIDEST = 128  # a query that needs more is compared with the whole shard
+QUERIES = 2048  # searched for at a time
+CELLS = 1 << 26  # bytes for what is known of queries and nodes at a time
 
 
 class SmallWorld:
@@ -72,18 +75,25 @@ class SmallWorld:
     def search(self, queries: np.ndarray, beam: int, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(nodes, rough similarities) of the ``beam`` best nodes found for each query, -1 where there are fewer."""
         limit = len(self.rough) if limit is None else limit
-        entry = np.zeros((len(queries), 1), dtype=np.int32)
-        for level in range(len(self.layers) - 1, -1, -1):
-            width = beam if level == 0 or limit < len(self.rough) else 4
-            entry, alike = self._walk(self.layers[level], queries, entry, min(width, limit))
-        return entry, alike
+        chunk, found = max(1, CELLS // len(self.rough)), []
+        for own in (queries[k : k + chunk] for k in range(0, len(queries), chunk)):
+            entry = np.zeros((len(own), 1), dtype=np.int32)
+            for level in range(len(self.layers) - 1, -1, -1):
+                width = beam if level == 0 or limit < len(self.rough) else 4
+                entry, alike = self._walk(self.layers[level], own, entry, min(width, limit))
+            found.append((entry, alike))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
     def _walk(self, layer: np.ndarray, queries: np.ndarray, entry: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best nodes of a layer from the entries on; each node is looked at once per query, so every walk ends."""
         count, known = len(queries), min(entry.shape[1], beam)
         nodes, alike = np.full((count, beam), -1, dtype=np.int32), np.full((count, beam), -2, dtype=np.float32)
         nodes[:, :known] = entry[:, :known]
         alike[:, :known] = np.einsum("qkd,qd->qk", self.rough[entry[:, :known]], queries)
         alike[nodes < 0] = -2
+        seen = np.zeros((count, len(layer) + 1), dtype=bool)
+        seen[:, -1] = True  # stands for no node
+        seen[np.arange(count)[:, None], nodes] = True
         fresh = nodes >= 0
         active = np.arange(count)
         while len(active):
@@ -94,7 +104,8 @@ class SmallWorld:
                 break
             fresh[active, best] = False
             step = layer[nodes[active, best]]
-            step = np.where((step[:, :, None] == nodes[active][:, None, :]).any(axis=2), -1, step)
+            step = np.where(seen[active[:, None], step], -1, step)
+            seen[active[:, None], step] = True
             found = np.einsum("qkd,qd->qk", self.rough[step], queries[active])
             found[step < 0] = -2
             all_nodes, all_alike = np.concatenate([nodes[active], step], axis=1), np.concatenate([alike[active], found], axis=1)
@@ -105,37 +116,54 @@ class SmallWorld:
         order = np.argsort(-alike, axis=1, kind="stable")
         return np.take_along_axis(nodes, order, 1), np.take_along_axis(alike, order, 1)
 
-    def pairs(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, node) with an exact cosine of ``least`` or more; ``queries`` are of length one, in double precision.
+    def pairs(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(query, node) with an exact cosine of ``least`` or more, some queries at a time.
 
-        A query whose whole beam is that similar is searched again with a
-        wider one, and in the end compared with the whole shard.
+        ``queries`` are of length one, in double precision. A query whose whole
+        beam is that similar lies in a large group, whose links may lead past
+        some of it; it is compared with the whole shard.
         """
-        rows, found = np.arange(len(queries)), []
-        while len(rows):
-            beam = min(beam, len(self.rough))
-            chunk = max(1, 4_000_000 // (beam * queries.shape[1]))
-            more = []
-            for start in range(0, len(rows), chunk):
-                own = rows[start : start + chunk]
-                if beam == len(self.rough):
-                    nodes = np.broadcast_to(np.arange(beam), (len(own), beam))
-                    alike, full = queries[own] @ self.unit.T, np.zeros(len(own), dtype=bool)
-                else:
-                    nodes, alike = self.search(queries[own].astype(np.float32), beam)
-                    full = alike[:, -1] >= least - 1e-5
-                more.append(own[full])
-                query, place = np.nonzero((alike >= least - 1e-5) & ~full[:, None])
-                node = nodes[query, place]
-                exact = np.einsum("nd,nd->n", queries[own[query]], self.unit[node]) >= least
-                found.append((own[query[exact]], node[exact]))
-            rows, beam = np.concatenate(more), beam * 4 if beam * 4 <= WIDEST else len(self.rough)
-        return (np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])) if found else (rows, rows)
+        left = [np.arange(len(queries))]
+        if beam < len(self.unit):
+            left = []
+            for own in np.split(np.arange(len(queries)), range(QUERIES, len(queries), QUERIES)):
+                nodes, alike = self.search(queries[own].astype(np.float32), beam)
+                near = alike >= least - 1e-5
+                full = near.all(axis=1)
+                left.append(own[full])
+                query, place = np.nonzero(near & ~full[:, None])
+                query, node = own[query], nodes[query, place]
+                exact = np.einsum("nd,nd->n", queries[query], self.unit[node]) >= least
+                yield query[exact], node[exact]
+        rows, chunk = np.concatenate(left), max(1, CELLS // 8 // len(self.unit))
+        for own in (rows[k : k + chunk] for k in range(0, len(rows), chunk)):
+            query, node = np.nonzero(queries[own] @ self.unit.T >= least)
+            yield own[query], node
 
     def audited_beam(self, least: float, target: float = 0.99, sample: int = 300, beam: int = 16) -> int:
-        """The narrowest beam, doubled from ``beam`` on, that finds the share ``target`` of a sample's similar vectors."""
-        queries = self.unit[:: max(1, len(self.unit) // sample)][: 2 * sample]
-        true = int((queries @ self.unit.T >= least).sum())
-        while beam < len(self.unit) and len(self.pairs(queries, least, beam)[0]) < target * true:
+        """The narrowest beam, doubled from ``beam`` on, that finds the share ``target`` of similar vectors.
+
+        Two samples must both reach it: vectors of the shard, whose match with
+        themselves doesn't count, and made-up ones just similar enough to a
+        vector of the shard, so there is something to find in any shard.
+        """
+        own = np.unique(np.linspace(0, len(self.unit) - 1, sample).astype(int))
+        near = self.unit[own]
+        aside = np.random.default_rng(0).normal(size=near.shape)
+        aside -= np.einsum("nd,nd->n", aside, near)[:, None] * near
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        cosine = min(1, least + 0.01)
+        moved = cosine * near + np.sqrt(1 - cosine**2) * aside
+        queries = np.concatenate([near, moved / np.linalg.norm(moved, axis=1, keepdims=True)])
+        itself = np.append(own, np.full(len(own), -1))
+
+        def found(width: int) -> np.ndarray:
+            total = np.zeros(2, dtype=np.int64)
+            for query, node in self.pairs(queries, least, width):
+                total += np.bincount(query[node != itself[query]] // len(own), minlength=2)
+            return total
+
+        true = found(len(self.unit))
+        while beam < len(self.unit) and (found(beam) < target * true).any():
             beam *= 2
         return beam

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from meterlens.llm.small_world import SmallWorld
 from meterlens.llm.vector_duplicates import vector_duplicates
 
 
@@ -28,13 +29,35 @@ def test_links_match_comparison_of_all_pairs(spark):
     assert all(r.kept == (r.component_id == r.vec_id) for r in found.values())
 
 
+def test_large_groups_of_equal_and_nearly_equal_vectors(spark):
+    draw = np.random.default_rng(3)
+    same = np.repeat(draw.normal(size=(1, 24)), 3000, axis=0)
+    near = draw.normal(size=(1, 24)) + draw.normal(size=(1000, 24)) * 1e-4
+    vectors = np.concatenate([same, near, draw.normal(size=(2000, 24))]).astype(np.float32).tolist()
+    df = spark.createDataFrame([(5999 - i, v) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates(df, shards=2).collect()}
+    assert {found[5999 - i] for i in range(3000)} == {(2999, 3000)}
+    assert {found[5999 - i] for i in range(3000, 4000)} == {(999, 2000)}
+    assert len(found) == 6000
+
+
+def test_search_ends_among_equal_vectors():
+    draw = np.random.default_rng(5)
+    vectors = np.concatenate([np.repeat(draw.normal(size=(1, 16)), 400, axis=0), draw.normal(size=(1500, 16))])
+    graph = SmallWorld(draw.permutation(vectors).astype(np.float32))
+    found = sum(len(query) for query, _ in graph.pairs(graph.unit, 0.95, graph.audited_beam(0.95)))
+    true = (graph.unit @ graph.unit.T >= 0.95).sum()
+    assert 0.99 * true <= found <= true
+
+
 def test_odd_vectors(spark):
     rows = [
         (4, [1.0, 0.0]), (3, [2.0, 0.1]), (3, [2.0, 0.1]), (None, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (5, [float("nan"), 1.0]),
         (6, [float("inf"), 1.0]), (7, [None, 1.0]), (8, [1.0]), (9, []), (10, [0.0, -1.0]),
+        (11, [3.0]),
     ]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "0 AS shard", "1 AS component")
     found = sorted(((str(r.vec_id), r.n_links, r.component_id, r.kept) for r in vector_duplicates(df).collect()), key=str)
-    alone = [(str(i), 0, i, True) for i in (1, 2, 5, 6, 7, 8, 9, 10)]
-    assert found == sorted([*alone, ("4", 1, 3, False), ("3", 1, 3, True), ("3", 1, 3, True), ("None", 0, None, True)], key=str)
+    alone = [(str(i), 0, i, True) for i in (1, 2, 5, 6, 7, 9, 10)]
+    assert found == sorted([*alone, ("8", 1, 8, True), ("11", 1, 8, False), ("4", 1, 3, False), ("3", 1, 3, True), ("3", 1, 3, True), ("None", 0, None, True)], key=str)
     assert vector_duplicates(df.limit(0)).count() == 0
