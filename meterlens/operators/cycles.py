@@ -9,7 +9,9 @@ a threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.columns import (
@@ -131,3 +133,36 @@ def cycle_usage_sql(
         item=item.replace("'", "''"),
     )
     return spark.sql(text)
+
+
+def cycles_by_report_month(usage: DataFrame, imports: DataFrame, months: list[dt.date], item: str = PLAN_ITEM) -> DataFrame:
+    """Cycle usage as known at the end of each of ``months`` (first days): the columns of ``cycle_usage`` and report_month.
+
+    An item is known from the first import of its bill on; items whose bill
+    was never imported, or at no known time, are left out. Items are summed
+    per bill before they meet the imports, and a running sum over the months in
+    which a cycle changed then gives its usage for every month up to the next change.
+    """
+    per_bill = plan_items(usage, item).groupBy("line_number", "cycle", F.lower("general_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("items"), F.try_sum("amount").alias("amount")
+    )
+    known = first_imports(imports).select("id", F.trunc("imported_at", "month").alias("month"))
+    changes = per_bill.join(known, "id").groupBy("line_number", "cycle", "month").agg(
+        F.sum("items").alias("items"), F.try_sum("amount").alias("amount")
+    )
+    w = Window.partitionBy("line_number", "cycle").orderBy("month")
+    sums = changes.select(
+        "line_number", "cycle", "month", F.lead("month").over(w).alias("until"),
+        F.sum("items").over(w).alias("items"), F.try_sum("amount").over(w).cast("double").alias("gigabytes"),
+    )
+    valid = F.filter(F.lit(months).cast("array<date>"), lambda m: (m >= F.col("month")) & F.coalesce(m < F.col("until"), F.lit(True)))
+    return sums.select(
+        F.explode(valid).alias("report_month"), "line_number", "cycle", "items",
+        month_index("cycle").alias("month_index"), cycle_date("cycle").alias("cycle_date"), "gigabytes",
+    )
+
+
+def first_imports(imports: DataFrame) -> DataFrame:
+    """(id, imported_at): lower-cased import ids with the earliest time at which each was imported, if one is known."""
+    times = imports.groupBy(F.lower("id").alias("id")).agg(F.min("target_timestamp").alias("imported_at"))
+    return times.where(F.col("imported_at").isNotNull())

@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.functions.columns import render_series
+from meterlens.functions.columns import parse_amount, render_series
+from meterlens.operators.cycles import PLAN_ITEM
 
 THRESHOLD = 10
 MIN_HIGH_CYCLES = 2
@@ -335,3 +336,50 @@ def spell_survival(spells: DataFrame) -> DataFrame:
     at_risk = counts.withColumn("at_risk", F.sum(F.col("recovered") + F.col("censored")).over(from_here))
     survival = F.product(1 - F.col("recovered") / F.col("at_risk")).over(Window.orderBy("length"))
     return at_risk.select(F.col("length").cast("int").alias("cycles_below"), "at_risk", "recovered", "censored", survival.alias("survival"))
+
+
+def changed_results(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines whose drops, sustained drops or percentage differ between two results, or that only one of them has.
+
+    change is 'changed', 'added' (only after) or 'removed' (only before). Both
+    results go through one aggregate, in which the null line meets itself.
+    """
+    figures = ["dropped", "underneath", "percentage"]
+    both = before.select("line_number", F.struct(*figures).alias("before"), F.lit(None).alias("after")).unionByName(
+        after.select("line_number", F.lit(None).alias("before"), F.struct(*figures).alias("after"))
+    )
+    lines = both.groupBy("line_number").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return lines.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        "line_number", change.alias("change"), *(F.col(f"{side}.{f}").alias(f"{f}_{side}") for f in figures for side in ("before", "after"))
+    )
+
+
+def bill_changes(cycles: DataFrame, usage: DataFrame, item: str = PLAN_ITEM) -> DataFrame:
+    """Other items on the bills just before and at a drop, per description and whether the drop was sustained.
+
+    ``cycles`` are those of ``item`` in ``usage``; drops are counted in calendar
+    order. A cycle before a drop is high and the one at it low, so each cycle
+    has one part only. The other items are summed per line, cycle and
+    description before they meet the drops.
+    """
+    w = Window.partitionBy("line_number").orderBy(*order_columns(CALENDAR_ORDER))
+    flagged = qualifying_flags(cycles, order=CALENDAR_ORDER).withColumn("previous_cycle", F.lag("cycle").over(w))
+    dropped = flagged.where("is_drop").select("line_number", "previous_cycle", "cycle", F.col("is_sustained").alias("sustained"))
+    sides = F.inline(F.array(
+        F.struct(F.col("previous_cycle").alias("at"), F.lit(False).alias("after")), F.struct(F.col("cycle").alias("at"), F.lit(True).alias("after"))
+    ))
+    bills = dropped.select("line_number", "sustained", sides)
+    others = usage.where(~F.col("rd_item_description").eqNullSafe(item)).groupBy("rd_wireless_number", "rd_bill_cycle_date", "rd_item_description").agg(
+        F.try_sum(parse_amount("rd_used")).alias("amount")
+    )
+    same_bill = F.col("line_number").eqNullSafe(F.col("rd_wireless_number")) & (F.col("at") == F.col("rd_bill_cycle_date"))
+    amount = lambda side: F.coalesce(F.try_sum(F.when(side, F.col("amount"))).cast("double"), F.lit(0.0))
+    found = others.join(bills, same_bill).groupBy(F.col("rd_item_description").alias("description"), "sustained").agg(
+        F.count_if(~F.col("after")).alias("drops_before"), F.count_if("after").alias("drops_after"),
+        amount(~F.col("after")).alias("amount_before"), amount(F.col("after")).alias("amount_after"),
+    )
+    totals = dropped.groupBy("sustained").agg(F.count(F.lit(1)).alias("drops"))  # two rows at most
+    return found.join(F.broadcast(totals), "sustained").select(
+        "description", "sustained", "drops", "drops_before", "drops_after", "amount_before", "amount_after"
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.functions.columns import cycle_date
+from meterlens.functions.columns import cycle_date, normalise_spaces
 
 
 def line_models(attributes: DataFrame) -> DataFrame:
@@ -314,3 +314,37 @@ def retention_cohorts(usage: DataFrame) -> DataFrame:
         active_lines.alias("active_lines"),
         (active_lines / F.col("cohort_lines")).alias("retention"),
     )
+
+
+def device_changes(versions: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Each change of a line's device with the number and mean gigabytes of its cycles before and after.
+
+    ``versions`` is the line_model_history, ``cycles`` the dated plan usage. Models
+    that differ only in case and white space are one device. Versions that
+    follow each other without a gap and with one device form a period; a
+    cycle counts for the period that its date falls in.
+    """
+    w = Window.partitionBy("wireless_number").orderBy("valid_from")
+    device = normalise_spaces("model")
+    goes_on = F.lag("valid_to").over(w).eqNullSafe(F.col("valid_from")) & F.lag(device).over(w).eqNullSafe(device)
+    numbered = versions.withColumn("starts", (~goes_on).cast("int")).withColumn("period", F.sum("starts").over(w))
+    periods = numbered.groupBy("wireless_number", "period").agg(
+        F.min("valid_from").alias("start"), F.max_by("valid_to", "valid_from").alias("end"),
+        F.min_by("model", "valid_from").alias("first_model"), F.max_by("model", "valid_from").alias("last_model"),
+    )
+    used = cycles.where(F.col("cycle_date").isNotNull() & F.col("gigabytes").isNotNull()).select(
+        "line_number", F.col("cycle_date").cast("timestamp_ntz").alias("at"), "gigabytes"
+    )
+    inside = (F.col("at") >= F.col("start")) & F.coalesce(F.col("at") < F.col("end"), F.lit(True))
+    usage = periods.join(used, (F.col("wireless_number") == F.col("line_number")) & inside, "left").groupBy(*periods.columns).agg(
+        F.count("gigabytes").alias("cycles"), F.avg("gigabytes").alias("mean")
+    )
+    by_start = Window.partitionBy("wireless_number").orderBy("start")
+    before = lambda name: F.lag(name).over(by_start)
+    changes = usage.select(
+        F.col("wireless_number").alias("line_number"), F.col("start").alias("changed_at"), before("end").alias("ended_at"),
+        before("last_model").alias("old_model"), F.col("first_model").alias("new_model"),
+        before("cycles").alias("cycles_before"), before("mean").alias("gigabytes_before"),
+        F.col("cycles").alias("cycles_after"), F.col("mean").alias("gigabytes_after"),
+    )
+    return changes.where("changed_at = ended_at AND old_model IS NOT NULL AND new_model IS NOT NULL").drop("ended_at")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import cycles as cyc
 from meterlens.operators import drops
+from meterlens.operators.repair import repair_usage
 from meterlens.plans import reports
 from meterlens.sources.tables import read_table
 from meterlens.workspace import run_folder
@@ -211,3 +212,34 @@ def cycle_over_cycle_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_duration_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long lines stay below 10 GB once they drop, allowing for spells that had not ended."""
     return drops.spell_survival(drops.low_spells(_cycles(spark, tables_dir)))
+
+
+def repair_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose persistence result changes once the bill items are repaired."""
+    usage = _usage(spark, tables_dir)
+    before, after = (drops.drop_persistence(cyc.cycle_usage(items), series=False) for items in (usage, repair_usage(usage)))
+    return drops.changed_results(before, after)
+
+
+def bill_changes_at_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What else changes on the bill when a line drops below 10 GB, apart for drops that last and those that don't."""
+    usage = _usage(spark, tables_dir)
+    return drops.bill_changes(cyc.cycle_usage(usage), usage)
+
+
+def monthly_report_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The persistence result as it would have read at the end of each month, from the bills imported by then.
+
+    Months in which nothing was imported have no report. The table is stored
+    with one partition a month; a rerun into the same folder replaces the
+    months it works out.
+    """
+    folder = out_dir or run_folder(spark, "monthly_reports")
+    imports = read_table(spark, tables_dir, "bill_imports")
+    month = F.trunc("imported_at", "month").alias("month")
+    months = sorted(r.month for r in cyc.first_imports(imports).select(month).distinct().collect())  # calendar months
+    known = cyc.cycles_by_report_month(_usage(spark, tables_dir), imports, months)
+    result = drops.drop_persistence(known, keys=("report_month", "line_number"), series=False)
+    by_month = result.hint("rebalance", "report_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by_month.partitionBy("report_month").parquet(f"{folder}/reports")
+    return spark.read.schema(result.schema).parquet(f"{folder}/reports").select(result.columns)

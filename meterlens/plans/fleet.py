@@ -206,3 +206,8 @@ def pooled_allowance_use(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plan_size_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cycles over, gigabytes over and gigabytes unused for every line under every offered plan size."""
     return allowances.plan_size_what_if(_usage(spark, tables_dir))
+
+
+def device_change_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan usage of a line before and after each change of device, to see whether new phones explain drops."""
+    return lines.device_changes(line_model_history(spark, tables_dir), cycle_usage(_usage(spark, tables_dir)))
