@@ -16,6 +16,7 @@ the stream before every CHECK_ROWS-th row, so decoding can begin there.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -34,9 +35,10 @@ END_ID = 1
 SCALE = 20  # frequencies sum to 2^SCALE
 LANES, CHECK_ROWS = 512, 128
 BLOCK_TOKENS = 262_144
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 LEAST = np.uint64(2**31)  # states stay from here to 2^63
 SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but for the apostrophe, which also begins endings
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split() only
 
 BLOCKS = (
@@ -55,18 +57,73 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known: dict[str, bytes] = {}
+        self.aside: dict[str, bytes] = {}
+        self.apart: dict[str, bool] = {}
+        suffix = json.loads(content)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that end a word
+        if suffix and '"ByteLevel"' in content:  # so that each word has an id that ends it
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as numbers of the array type ``kind``; each stretch is encoded when it first occurs."""
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+            self.aside, self.known = self.known, {}  # what is used again comes back, so frequent stretches stay
         found = [SPACES.split(t) if SEPARATORS.search(t) else t.split() for t in texts]
-        fresh = list(set().union(*found).difference(self.known))
-        for start in range(0, len(fresh), 10_000):
-            part = fresh[start : start + 10_000]
+        fresh = set().union(*found).difference(self.known)
+        again = fresh.intersection(self.aside)
+        self.known.update((stretch, self.aside[stretch]) for stretch in again)
+        self._learn(fresh - again)
+        return [b"".join(map(self.known.__getitem__, f)) for f in found]
+
+    def _learn(self, fresh: set[str]) -> None:
+        """Encode stretches; a word and the marks after it each for themselves if the tokenizer parts them."""
+        words, others, joined = set(), set(), []
+        for stretch in fresh:
+            word = stretch.rstrip(MARKS)
+            if not word.isalpha():
+                others.add(stretch)
+            elif len(word) == len(stretch):
+                words.add(word)
+            elif self._parts(marks := stretch[len(word) :]):
+                words.add(word)
+                others.add(marks)
+                joined.append((stretch, word, marks))
+            else:
+                others.add(stretch)
+        new = list(words.difference(self.known))
+        for start in range(0, len(new), 1000):
+            self._learn_words(new[start : start + 1000])
+        self._learn_each(list(others.difference(self.known)))
+        for stretch, word, marks in joined:
+            self.known[stretch] = self.known[word] + self.known[marks]
+
+    def _parts(self, marks: str) -> bool:
+        """Whether the tokenizer parts these marks from the letters before them."""
+        if marks not in self.apart:
+            cut = self.tokenizer.pre_tokenizer
+            self.apart[marks] = cut is not None and [p for p, _ in cut.pre_tokenize_str("ab" + marks)] == ["ab"] + [
+                p for p, _ in cut.pre_tokenize_str(marks)
+            ]
+        return self.apart[marks]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words as one text and cut its ids where words end; halve the list if there are more ends than words."""
+        if len(words) == 1 or not self.ends.any():
+            return self._learn_each(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype=self.kind)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(words):
+            self._learn_words(words[: len(words) // 2])
+            return self._learn_words(words[len(words) // 2 :])
+        data, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
+        self.known.update(zip(words, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+
+    def _learn_each(self, stretches: list[str]) -> None:
+        for start in range(0, len(stretches), 10_000):
+            part = stretches[start : start + 10_000]
             for stretch, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 self.known[stretch] = array(self.kind, made.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, f)) for f in found]
 
 
 @lru_cache(maxsize=2)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from meterlens.llm import bpe, queries
+from meterlens.llm import bpe, queries, token_blocks
 from meterlens.llm.piece_counts import PieceCounter, piece_counts
 from meterlens.llm.token_blocks import Coder, read_token_blocks, slots, write_token_blocks
 from meterlens.llm.vocabulary import WORDS, tokenizer_file
@@ -107,3 +107,15 @@ def test_digests_of_all_documents(spark, sf0001):
         ids = own.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.n_tokens == len(ids) and row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(own.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
+def test_words_encoded_together_have_the_ids_that_they_have_alone(monkeypatch):
+    monkeypatch.setattr(token_blocks, "KEPT_WORDS", 20)  # so stretches are set aside and come back
+    texts = [
+        "İstanbul, x", "\u0958\u0958 ab", "½²a ab²", "it's o'neil's, 'tis", "a<|endoftext|>b <|endoftext|>", "e\u0301a, \u0301x", "ΑΣ, ΑΣ Σ",
+        "가각 \u1100\u1161", "ﬁn, ǅ ab_c a_ a-b", "l'été's. don't.", "x" * 3000 + "!!", "", *(f"word{chr(97 + k)} other{chr(97 + k)}." for k in range(26)),
+    ]
+    own = token_blocks.Encoder(tokenizer_file("word_bpe_49k.json"), "I")
+    for _ in range(2):
+        found = [np.frombuffer(own.encode([t])[0], dtype=np.uint32).tolist() for t in texts]
+        assert found == [own.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
