@@ -25,7 +25,6 @@ from meterlens.functions.columns import (
     normalise_spaces,
     parse_amount,
 )
-from meterlens.operators.joins import salted_join
 from meterlens.tables import REQUIRED_COLUMNS, USAGE_ITEMS
 
 
@@ -131,10 +130,14 @@ def orphan_items(usage: DataFrame, imports: DataFrame) -> DataFrame:
 
 
 def deleted_import_ids(imports: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Lower-cased import ids that a deletion request names and that exist."""
+    """Lower-cased import ids that a deletion request names and that exist.
+
+    The requests stand on the left, so Spark expects no more ids than requests
+    and can hand them to every task instead of moving the tables' rows.
+    """
     requested = deletions.where(F.col("id").isNotNull()).select(lower_id("id").alias("id")).distinct()
-    present = imports.where(F.col("id").isNotNull()).select(lower_id("id").alias("id")).distinct()
-    return present.join(requested, "id", "left_semi")
+    present = imports.where(F.col("id").isNotNull()).select(lower_id("id").alias("id")).join(requested, "id", "left_semi")
+    return requested.join(present, "id", "left_semi")
 
 
 def cascade_delete(
@@ -143,14 +146,13 @@ def cascade_delete(
     """The imports and usage items left after deleting requested imports and their items.
 
     Ids compare lower-cased; unknown and repeated requests do nothing; null
-    keys never match; every other row stays, repeats included. Every item
-    row is kept or dropped on its own, so the items cannot be pre-aggregated;
-    the anti join is salted so a bill holding a large share of all items is
-    spread over many join partitions.
+    keys never match; every other row stays, repeats included. Rows only
+    move if there are too many deleted ids to broadcast; adaptive execution
+    then splits the partition of a bill that holds a large share of all items.
     """
-    gone = deleted_import_ids(imports, deletions)
-    kept_imports = imports.join(gone.withColumnRenamed("id", "_gone"), lower_id("id") == F.col("_gone"), "left_anti")
-    kept_usage = salted_join(usage, gone, lower_id("general_id"), "id", "left_anti")
+    gone = deleted_import_ids(imports, deletions).withColumnRenamed("id", "_gone")
+    kept_imports = imports.join(gone, lower_id("id") == F.col("_gone"), "left_anti")
+    kept_usage = usage.join(gone, lower_id("general_id") == F.col("_gone"), "left_anti")
     return kept_imports, kept_usage
 
 

@@ -144,3 +144,12 @@ def test_salted_join_equals_plain_join(spark):
         salted = salted_join(items, keys, F.col("key"), "key", how)
         plain = items.join(keys.withColumnRenamed("key", "_k"), F.col("key") == F.col("_k"), how).drop("_k")
         assert rows(salted.collect()) == rows(plain.collect()), how
+
+
+def test_deletion_leaves_items_where_they_are(spark, sf0001):
+    from meterlens.operators import integrity
+    from meterlens.sources.tables import read_table
+
+    tables = [read_table(spark, sf0001, t) for t in ("bill_imports", "usage_items", "import_deletions")]
+    before_scan = plan_text(integrity.cascade_delete(*tables)[1]).split("FileScan")[0]
+    assert "BroadcastHashJoin" in before_scan and "Exchange" not in before_scan
