@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.columns import cycle_date, normalise_spaces
+from meterlens.operators.joins import groups_without
 
 
 def line_models(attributes: DataFrame) -> DataFrame:
@@ -52,11 +53,8 @@ def lines_without_attributes(usage: DataFrame, attributes: DataFrame) -> DataFra
         .groupBy(F.col("rd_wireless_number").alias("line_number"), F.col("rd_account_number").alias("account"))
         .agg(F.count(F.lit(1)).alias("items"))
     )
-    registered = attributes.select(F.col("wireless_number").alias("line_number")).distinct()
-    missing = pairs.join(registered, "line_number", "left_anti")
-    return missing.groupBy("line_number").agg(
-        F.sum("items").alias("items"), F.count("account").alias("accounts")
-    )
+    billed = pairs.groupBy("line_number").agg(F.sum("items").alias("items"), F.count("account").alias("accounts"))
+    return groups_without(billed, attributes.select("wireless_number").distinct(), "line_number")
 
 
 def attributes_without_usage(attributes: DataFrame, usage: DataFrame) -> DataFrame:
