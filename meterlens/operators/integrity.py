@@ -25,6 +25,7 @@ from meterlens.functions.columns import (
     normalise_spaces,
     parse_amount,
 )
+from meterlens.operators.joins import groups_without
 from meterlens.tables import REQUIRED_COLUMNS, USAGE_ITEMS
 
 
@@ -115,18 +116,15 @@ def orphan_items(usage: DataFrame, imports: DataFrame) -> DataFrame:
     """Usage items whose lower-cased general_id names no import: (general_id, items, lines).
 
     Items are first counted per (general_id, line), which collapses a bill
-    with very many items map-side; only those partial counts meet the parent
-    ids in the anti join.
+    with very many items map-side; only one row per bill meets the parent ids.
     """
     pairs = (
         usage.where(F.col("general_id").isNotNull())
         .groupBy(lower_id("general_id").alias("general_id"), F.col("rd_wireless_number").alias("line"))
         .agg(F.count(F.lit(1)).alias("items"))
     )
-    orphans = pairs.join(parent_ids(imports).withColumnRenamed("id", "general_id"), "general_id", "left_anti")
-    return orphans.groupBy("general_id").agg(
-        F.sum("items").alias("items"), F.count("line").alias("lines")
-    )
+    bills = pairs.groupBy("general_id").agg(F.sum("items").alias("items"), F.count("line").alias("lines"))
+    return groups_without(bills, parent_ids(imports), "general_id")
 
 
 def deleted_import_ids(imports: DataFrame, deletions: DataFrame) -> DataFrame:

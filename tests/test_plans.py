@@ -153,3 +153,13 @@ def test_deletion_leaves_items_where_they_are(spark, sf0001):
     tables = [read_table(spark, sf0001, t) for t in ("bill_imports", "usage_items", "import_deletions")]
     before_scan = plan_text(integrity.cascade_delete(*tables)[1]).split("FileScan")[0]
     assert "BroadcastHashJoin" in before_scan and "Exchange" not in before_scan
+
+
+def test_lookups_meet_one_row_per_bill_or_line(spark, sf0001):
+    from meterlens.operators import integrity, lines
+    from meterlens.sources.tables import read_table
+
+    usage, imports, register = (read_table(spark, sf0001, t) for t in ("usage_items", "bill_imports", "line_attributes"))
+    for df in (integrity.orphan_items(usage, imports), lines.lines_without_attributes(usage, register)):
+        text = df._jdf.queryExecution().optimizedPlan().toString()
+        assert text.index("Join LeftOuter") < text.index("Aggregate") and "LeftAnti" not in text
