@@ -211,10 +211,19 @@ def latest_import_per_account(imports: DataFrame) -> DataFrame:
     ).select("account_id", "w.id", "w.target_timestamp", "imports")
 
 
+def equal_rows_together(usage: DataFrame) -> DataFrame:
+    """Usage items with fully equal ones in the same partition.
+
+    Few items repeat, so grouping them before they move, as Spark would, only
+    fills memory and spills.
+    """
+    return usage.select(*USAGE_ITEMS.fieldNames()).repartition(*USAGE_ITEMS.fieldNames())
+
+
 def repeated_rows(usage: DataFrame) -> DataFrame:
     """Groups of fully equal usage rows (nulls equal) with more than one row, and their size."""
     columns = [f.name for f in USAGE_ITEMS.fields]
-    return usage.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return equal_rows_together(usage).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def unreadable_amounts(usage: DataFrame, item: str) -> DataFrame:

@@ -163,3 +163,11 @@ def test_lookups_meet_one_row_per_bill_or_line(spark, sf0001):
     for df in (integrity.orphan_items(usage, imports), lines.lines_without_attributes(usage, register)):
         text = df._jdf.queryExecution().optimizedPlan().toString()
         assert text.index("Join LeftOuter") < text.index("Aggregate") and "LeftAnti" not in text
+
+
+def test_equal_rows_are_grouped_only_once_they_are_together(spark, sf0001):
+    from meterlens.operators import integrity
+    from meterlens.sources.tables import read_table
+
+    parts = plan_text(integrity.repeated_rows(read_table(spark, sf0001, "usage_items"))).split("Exchange")
+    assert len(parts) == 2 and "HashAggregate" not in parts[1]
