@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.columns import cycle_date, normalise_spaces, parse_amount
 from meterlens.operators.cycles import PLAN_ITEM
+from meterlens.operators.integrity import equal_rows_together
 from meterlens.tables import USAGE_ITEMS
 
 MONTHS = (
@@ -73,7 +74,7 @@ RULES = {
 
 def repair_usage(usage: DataFrame) -> DataFrame:
     """Every different usage item once, its values repaired; items that become equal only by that stay apart."""
-    items = usage.select(*USAGE_ITEMS.fieldNames()).distinct()
+    items = equal_rows_together(usage).distinct()
     return items.select(*(RULES[c](F.col(c)).alias(c) if c in RULES else F.col(c) for c in items.columns))
 
 
