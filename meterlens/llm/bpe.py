@@ -85,13 +85,8 @@ class Coder(Vocabulary):
         return b"".join(map(self.words.__getitem__, pieces(text)))
 
     def decode(self, ids: list[int]) -> str:
-        """The text of the ids."""
-        return decoded(self.tokens, ids)
-
-
-def decoded(tokens: list[bytes], ids: list[int]) -> str:
-    """The text of the ids; bytes that are no UTF-8 become replacement characters."""
-    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+        """The text of the ids; bytes that are no UTF-8 become replacement characters."""
+        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -101,9 +96,9 @@ def coder(content: str) -> Coder:
 
 
 @lru_cache(maxsize=2)
-def token_bytes(content: str) -> list[bytes]:
+def token_bytes(content: str) -> pa.Array:
     """The bytes of each id, which is all that decoding needs to keep."""
-    return Vocabulary(content).tokens
+    return pa.array(Vocabulary(content).tokens, pa.large_binary())
 
 
 def _appended(df: DataFrame, name: str, kind: T.DataType, source: str, convert: Callable, content: str) -> DataFrame:
@@ -130,7 +125,14 @@ def _encoded(content: str, texts: pa.Array) -> pa.Array:
 
 
 def _decoded(content: str, ids: pa.Array) -> pa.Array:
-    return pa.array([decoded(token_bytes(content), row or []) for row in ids.to_pylist()], pa.string())
+    """The bytes of all rows' ids are looked up at once and then cut where rows end."""
+    flat = ids.flatten().to_numpy()  # an error if an id is null
+    if not len(flat):
+        return pa.array([""] * len(ids), pa.string())
+    _, places, data = token_bytes(content).take(pa.array(flat)).buffers()
+    ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+    cuts = np.frombuffer(places, dtype=np.int64)[ends].tolist()
+    return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(cuts, cuts[1:], strict=False)], pa.string())
 
 
 def encode(documents: DataFrame, content: str, text: str = "text", ids: str = "ids") -> DataFrame:

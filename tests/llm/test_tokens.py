@@ -50,6 +50,17 @@ def test_broken_bytes_decode_as_in_the_library():
         assert bpe.coder(content).decode(ids) == own.decode(ids, skip_special_tokens=False)
 
 
+def test_rows_decode_each_for_itself(spark):
+    # made-up ids: the bytes of é lie in two rows, so neither has the whole character
+    content, own = tokenizer_file("byte_bpe_50k.json"), library("byte_bpe_50k.json")
+    first, second = (bpe.coder(content).bytes[b] for b in "é".encode())
+    rows = [[first], [second], None, [], [first, second], [second, first]]
+    encoded = spark.createDataFrame(list(enumerate(rows)), "doc_id long, ids array<int>").coalesce(1)
+    found = {r.doc_id: r.text for r in bpe.decode(encoded, content).collect()}
+    assert found == {k: own.decode(ids or [], skip_special_tokens=False) for k, ids in enumerate(rows)}
+    assert found[4] == "é" and found[2] == ""
+
+
 def test_piece_counts_equal_a_greedy_split(spark):
     counter = PieceCounter(tokenizer_file("byte_bpe_50k.json"))
     known = set(counter.tokens)
