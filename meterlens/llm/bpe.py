@@ -105,13 +105,14 @@ def _appended(df: DataFrame, name: str, kind: T.DataType, source: str, convert:
     """``df`` with the column ``name`` that ``convert(content, source column)`` gives for each batch."""
     shared = df.sparkSession.sparkContext.broadcast(content)  # one tokenizer file
     kept = [c for c in df.columns if c != name]
-    rows = df.select(F.struct(*(df[c] for c in kept)).alias("row"), df[source].alias("source"))
+    rows = df.select(F.struct(*(df[c] for c in kept)).alias("row"), *([] if source in kept else [df[source].alias("source")]))
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                yield pa.RecordBatch.from_arrays([part.column(0), convert(shared.value, part.column(1))], ["row", "made"])
+                given = part.column(0).field(source) if source in kept else part.column(1)  # long texts are sent once only
+                yield pa.RecordBatch.from_arrays([part.column(0), convert(shared.value, given)], ["row", "made"])
 
     schema = rows.select("row").schema.add("made", kind)
     return rows.mapInArrow(convert_batches, schema).select("row.*", F.col("made").alias(name))

@@ -59,6 +59,18 @@ def test_rows_decode_each_for_itself(spark):
     found = {r.doc_id: r.text for r in bpe.decode(encoded, content).collect()}
     assert found == {k: own.decode(ids or [], skip_special_tokens=False) for k, ids in enumerate(rows)}
     assert found[4] == "é" and found[2] == ""
+    replaced = bpe.decode(encoded, content, text="ids")
+    assert replaced.columns == ["doc_id", "ids"] and {r.doc_id: r.ids for r in replaced.collect()} == found
+
+
+def test_each_text_is_sent_to_python_once(spark):
+    # made-up texts, more than are encoded at a time
+    docs = spark.range(1200).selectExpr("id AS doc_id", "concat('text ', id) AS text").coalesce(1)
+    content, own = tokenizer_file("byte_bpe_50k.json"), library("byte_bpe_50k.json")
+    encoded = bpe.encode(docs, content)
+    assert all(r.ids == own.encode(r.text).ids and r.text == f"text {r.doc_id}" for r in encoded.collect())
+    plan = encoded._jdf.queryExecution().analyzed().toString()
+    assert " AS source#" not in plan
 
 
 def test_piece_counts_equal_a_greedy_split(spark):
