@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -26,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -35,11 +35,11 @@ END_ID = 1
 SCALE = 20  # frequencies sum to 2^SCALE
 LANES, CHECK_ROWS = 512, 128
 BLOCK_TOKENS = 262_144
-KEPT_WORDS = 300_000
+KEPT_WORDS, KEPT_LENGTH = 600_000, 60  # stretches that a Python worker remembers, and their bytes at most
+PORTION = 8_000_000  # bytes of text encoded at once
+NOTHING = pa.scalar(b"", pa.large_binary())
 LEAST = np.uint64(2**31)  # states stay from here to 2^63
-SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but for the apostrophe, which also begins endings
-SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split() only
 
 BLOCKS = (
     "part int, first long, doc_ids array<long>, counts array<int>, n_tokens long, words binary, "
@@ -48,7 +48,11 @@ BLOCKS = (
 
 
 class Encoder:
-    """Ids of whole texts from a tokenizer that drops white space and treats each stretch between it alone."""
+    """Ids of whole texts from a tokenizer that drops white space and treats each stretch between it alone.
+
+    The stretches met so far are kept as one Arrow array with their ids and
+    uses beside it, so Python handles a stretch only when it is new.
+    """
 
     def __init__(self, content: str, kind: str):
         self.kind = kind
@@ -56,8 +60,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[str, bytes] = {}
-        self.aside: dict[str, bytes] = {}
+        self.stretches = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+        self.uses = np.zeros(0, dtype=np.int64)
         self.apart: dict[str, bool] = {}
         suffix = json.loads(content)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
@@ -65,38 +70,40 @@ class Encoder:
         if suffix and '"ByteLevel"' in content:  # so that each word has an id that ends it
             self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as numbers of the array type ``kind``; each stretch is encoded when it first occurs."""
-        if len(self.known) > KEPT_WORDS:
-            self.aside, self.known = self.known, {}  # what is used again comes back, so frequent stretches stay
-        found = [SPACES.split(t) if SEPARATORS.search(t) else t.split() for t in texts]
-        fresh = set().union(*found).difference(self.known)
-        again = fresh.intersection(self.aside)
-        self.known.update((stretch, self.aside[stretch]) for stretch in again)
-        self._learn(fresh - again)
-        return [b"".join(map(self.known.__getitem__, f)) for f in found]
-
-    def _learn(self, fresh: set[str]) -> None:
+        found = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()).fill_null(""))
+        held = len(self.stretches)
+        coded = pa.concat_arrays([self.stretches, found.flatten()]).dictionary_encode()  # those held keep their places
+        places, fresh = coded.indices[held:], self._learn(coded.dictionary[held:].to_pylist())
+        self.stretches, self.ids = coded.dictionary, pa.concat_arrays([self.ids, pa.array(fresh, pa.large_binary())])
+        joined = pc.binary_join(pa.ListArray.from_arrays(found.offsets, self.ids.take(places)), NOTHING).to_pylist()
+        self.uses = np.bincount(places, minlength=len(self.ids)) + np.pad(self.uses, (0, len(fresh)))
+        self._forget()
+        return joined
+
+    def _forget(self) -> None:
+        """Drop long stretches and, if there are too many, all but the most used; older uses count for less."""
+        keep = np.flatnonzero(pc.binary_length(self.stretches).to_numpy() <= KEPT_LENGTH)
+        if len(keep) > KEPT_WORDS:
+            keep = np.sort(keep[np.argsort(-self.uses[keep], kind="stable")[: KEPT_WORDS // 2]])
+            self.uses //= 2
+        if len(keep) < len(self.uses):
+            self.stretches, self.ids, self.uses = self.stretches.take(pa.array(keep)), self.ids.take(pa.array(keep)), self.uses[keep]
+
+    def _learn(self, fresh: list[str]) -> list[bytes]:
         """Encode stretches; a word and the marks after it each for themselves if the tokenizer parts them."""
-        words, others, joined = set(), set(), []
+        parts = []
         for stretch in fresh:
             word = stretch.rstrip(MARKS)
-            if not word.isalpha():
-                others.add(stretch)
-            elif len(word) == len(stretch):
-                words.add(word)
-            elif self._parts(marks := stretch[len(word) :]):
-                words.add(word)
-                others.add(marks)
-                joined.append((stretch, word, marks))
-            else:
-                others.add(stretch)
-        new = list(words.difference(self.known))
-        for start in range(0, len(new), 1000):
-            self._learn_words(new[start : start + 1000])
-        self._learn_each(list(others.difference(self.known)))
-        for stretch, word, marks in joined:
-            self.known[stretch] = self.known[word] + self.known[marks]
+            marks = stretch[len(word) :]
+            parts.append((word, marks) if word.isalpha() and (not marks or self._parts(marks)) else ("", stretch))
+        known = {"": b""}
+        words = list({word for word, _ in parts if word})
+        for start in range(0, len(words), 1000):
+            self._learn_words(words[start : start + 1000], known)
+        self._learn_each(list({other for _, other in parts}.difference(known)), known)
+        return [known[word] + known[other] for word, other in parts]
 
     def _parts(self, marks: str) -> bool:
         """Whether the tokenizer parts these marks from the letters before them."""
@@ -107,23 +114,23 @@ class Encoder:
             ]
         return self.apart[marks]
 
-    def _learn_words(self, words: list[str]) -> None:
+    def _learn_words(self, words: list[str], known: dict[str, bytes]) -> None:
         """Encode words as one text and cut its ids where words end; halve the list if there are more ends than words."""
         if len(words) == 1 or not self.ends.any():
-            return self._learn_each(words)
+            return self._learn_each(words, known)
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype=self.kind)
         ends = np.flatnonzero(self.ends[ids]) + 1
         if len(ends) != len(words):
-            self._learn_words(words[: len(words) // 2])
-            return self._learn_words(words[len(words) // 2 :])
+            self._learn_words(words[: len(words) // 2], known)
+            return self._learn_words(words[len(words) // 2 :], known)
         data, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
-        self.known.update(zip(words, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        known.update(zip(words, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
 
-    def _learn_each(self, stretches: list[str]) -> None:
+    def _learn_each(self, stretches: list[str], known: dict[str, bytes]) -> None:
         for start in range(0, len(stretches), 10_000):
             part = stretches[start : start + 10_000]
             for stretch, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[stretch] = array(self.kind, made.ids).tobytes()
+                known[stretch] = array(self.kind, made.ids).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -132,6 +139,19 @@ def encoder(content: str, kind: str) -> Encoder:
     return Encoder(content, kind)
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes."""
+    held, total = [], 0
+    for part in (b.slice(k, 32) for b in batches for k in range(0, len(b), 32)):
+        held.append(part)
+        total += part.nbytes
+        if total >= size:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def slots(counts: np.ndarray) -> np.ndarray:
     """Frequencies of at least 1 that sum to 2^SCALE, near to the share of each count."""
     room = 2**SCALE - len(counts)
@@ -211,8 +231,8 @@ def write_token_blocks(documents: DataFrame, content: str, path: str, end_id: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, end = encoder(shared.value, kind), array(kind, [end_id]).tobytes()
-        for rows in (b.slice(k, 256) for b in batches for k in range(0, len(b), 256)):
-            found = [ids + end for ids in own.encode([t or "" for t in rows.column(1).to_pylist()])]
+        for rows in portions(batches, PORTION):
+            found = [ids + end for ids in own.encode(rows.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -142,3 +143,20 @@ def test_words_encoded_together_have_the_ids_that_they_have_alone(monkeypatch):
     for _ in range(2):
         found = [np.frombuffer(own.encode([t])[0], dtype=np.uint32).tolist() for t in texts]
         assert found == [own.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_frequent_stretches_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_blocks, "KEPT_WORDS", 20)
+    own = token_blocks.Encoder(tokenizer_file("word_bpe_49k.json"), "I")
+    first = own.encode(["often, " * 50])[0]
+    for start in "ab":  # made-up words, more than are kept
+        own.encode([" ".join(f"{start}{chr(97 + k)}x" for k in range(26))])
+    monkeypatch.setattr(own, "tokenizer", None)  # so nothing can be encoded any more
+    assert own.encode(["\noften,  often,", None, ""]) == [first[: len(first) // 25], b"", b""]
+
+
+def test_portions_hold_all_rows_in_order():
+    batches = [pa.record_batch({"n": list(range(start, start + size))}) for start, size in ((0, 100), (100, 0), (100, 7), (107, 500))]
+    found = list(token_blocks.portions(iter(batches), 1000))
+    assert [n for part in found for n in part.column(0).to_pylist()] == list(range(607))
+    assert all(1000 <= part.nbytes < 1300 for part in found[:-1]) and not list(token_blocks.portions(iter([]), 1000))
